@@ -5,12 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from giftlens.operators import breakdowns as brk
+from giftlens.operators import campaign_runs as runs
 from giftlens.operators import campaigns as camp
 from giftlens.operators import donors as don
+from giftlens.operators import giving as giv
 from giftlens.operators import income as inc
 from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
-from giftlens.plans import REPORT_DATE
+from giftlens.plans import REPORT_DATE, REPORT_YEAR
 from giftlens.sources.tables import read_campaigns, read_donations, read_donors
 
 
@@ -118,3 +121,157 @@ def top_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def findings_summary(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     return rep.findings_summary(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+
+
+# ----------------------------------------------------------------- giving
+
+
+def donor_360(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return giv.donor_360(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+
+
+def annual_giving_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giv.annual_giving_statement(read_donations(spark, data_dir))
+
+
+def yearly_retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giv.yearly_retention_rate(read_donations(spark, data_dir))
+
+
+def acquisition_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giv.acquisition_cohorts(read_donations(spark, data_dir))
+
+
+def donor_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giv.donor_status_transitions(read_donors(spark, data_dir), read_donations(spark, data_dir))
+
+
+def reactivated_donors(spark: SparkSession, data_dir: str, gap_days: int = giv.REACTIVATION_GAP_DAYS) -> DataFrame:
+    return giv.reactivated_donors(read_donations(spark, data_dir), gap_days)
+
+
+def new_donors_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giv.new_donors_by_month(read_donations(spark, data_dir))
+
+
+def upgrade_downgrade(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    return giv.upgrade_downgrade(read_donations(spark, data_dir), year)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return giv.rfm_scores(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+
+
+def donor_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giv.donor_pareto(read_donations(spark, data_dir))
+
+
+def gift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giv.gift_intervals(read_donations(spark, data_dir))
+
+
+def regular_givers(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
+                   min_months: int = giv.REGULAR_MIN_MONTHS) -> DataFrame:
+    return giv.regular_givers(read_donations(spark, data_dir), as_of, min_months)
+
+
+def second_gift_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giv.second_gift_conversion(read_donations(spark, data_dir))
+
+
+def active_donor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return giv.active_donor_trend(read_donations(spark, data_dir))
+
+
+# ---------------------------------------------------------------- campaigns
+
+
+def gift_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.gift_campaign_run(read_donations(spark, data_dir), read_campaigns(spark, data_dir))
+
+
+def campaign_run_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.campaign_run_performance(read_donations(spark, data_dir), read_campaigns(spark, data_dir))
+
+
+def campaign_pacing(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return runs.campaign_pacing(read_donations(spark, data_dir), read_campaigns(spark, data_dir), as_of)
+
+
+def campaign_daily_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.campaign_daily_cumulative(read_donations(spark, data_dir))
+
+
+def top_donors_per_campaign(spark: SparkSession, data_dir: str, k: int = runs.TOP_DONORS_PER_CAMPAIGN) -> DataFrame:
+    return runs.top_donors_per_campaign(read_donations(spark, data_dir), k)
+
+
+def campaign_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.campaign_cooccurrence(read_donations(spark, data_dir))
+
+
+def campaign_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.campaign_name_reconciliation(read_donations(spark, data_dir), read_campaigns(spark, data_dir))
+
+
+def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.approx_campaign_reach(read_donations(spark, data_dir))
+
+
+def approx_gift_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.approx_gift_amount_quantiles(read_donations(spark, data_dir))
+
+
+def reactivation_by_campaign(spark: SparkSession, data_dir: str, gap_days: int = giv.REACTIVATION_GAP_DAYS) -> DataFrame:
+    return runs.reactivation_by_campaign(read_donations(spark, data_dir), gap_days)
+
+
+# -------------------------------------------------------------- breakdowns
+
+
+def income_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brk.income_cube(read_donors(spark, data_dir), read_donations(spark, data_dir))
+
+
+def fund_type_income_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brk.fund_type_income_by_year(read_donations(spark, data_dir))
+
+
+def donor_type_income_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brk.donor_type_income_by_year(read_donors(spark, data_dir), read_donations(spark, data_dir))
+
+
+def gift_aid_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brk.gift_aid_by_month(read_donors(spark, data_dir), read_donations(spark, data_dir))
+
+
+def gift_aid_claim_batch(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return brk.gift_aid_claim_batch(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+
+
+def gift_aid_ineligible_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brk.gift_aid_ineligible_claims(read_donors(spark, data_dir), read_donations(spark, data_dir))
+
+
+def late_gift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brk.late_gift_report(read_donations(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str, close_days: int = brk.CLOSE_DAYS) -> DataFrame:
+    return brk.month_close_restatement(read_donations(spark, data_dir), close_days)
+
+
+def gift_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brk.gift_resend_audit(read_donations(spark, data_dir))
+
+
+def first_gift_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brk.first_gift_mismatch(read_donors(spark, data_dir), read_donations(spark, data_dir))
+
+
+def consent_coverage_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brk.consent_coverage_by_region(read_donors(spark, data_dir))
+
+
+def heavy_hitter_donors(spark: SparkSession, data_dir: str, min_share: float = brk.HEAVY_HITTER_SHARE) -> DataFrame:
+    return brk.heavy_hitter_donors(read_donations(spark, data_dir), min_share)

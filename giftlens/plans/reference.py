@@ -5,13 +5,16 @@ both and compare the rows."""
 
 from __future__ import annotations
 
+from giftlens.operators import breakdowns as brk
+from giftlens.operators import campaign_runs as runs
 from giftlens.operators import campaigns as camp
 from giftlens.operators import donors as don
+from giftlens.operators import giving as giv
 from giftlens.operators import income as inc
 from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
 from giftlens.operators.gifts import with_params
-from giftlens.plans import REPORT_DATE
+from giftlens.plans import REPORT_DATE, REPORT_YEAR
 
 
 def reference_sql() -> dict[str, str]:
@@ -43,4 +46,38 @@ def reference_sql() -> dict[str, str]:
         "top_campaign": camp.TOP_CAMPAIGN_SQL,
         "top_channel": inc.TOP_CHANNEL_SQL,
         "findings_summary": with_params(rep.FINDINGS_SUMMARY_SQL, as_of=as_of),
+        "donor_360": with_params(giv.DONOR_360_SQL, as_of=as_of),
+        "annual_giving_statement": giv.ANNUAL_GIVING_STATEMENT_SQL,
+        "yearly_retention_rate": giv.YEARLY_RETENTION_RATE_SQL,
+        "acquisition_cohorts": giv.ACQUISITION_COHORTS_SQL,
+        "donor_status_transitions": giv.DONOR_STATUS_TRANSITIONS_SQL,
+        "reactivated_donors": with_params(giv.REACTIVATED_DONORS_SQL, gap_days=giv.REACTIVATION_GAP_DAYS),
+        "new_donors_by_month": giv.NEW_DONORS_BY_MONTH_SQL,
+        "upgrade_downgrade": with_params(giv.UPGRADE_DOWNGRADE_SQL, year=REPORT_YEAR),
+        "rfm_scores": with_params(giv.RFM_SCORES_SQL, as_of=as_of),
+        "donor_pareto": giv.DONOR_PARETO_SQL,
+        "gift_intervals": giv.GIFT_INTERVALS_SQL,
+        "regular_givers": with_params(giv.REGULAR_GIVERS_SQL, as_of=as_of, min_months=giv.REGULAR_MIN_MONTHS),
+        "second_gift_conversion": giv.SECOND_GIFT_CONVERSION_SQL,
+        "active_donor_trend": giv.ACTIVE_DONOR_TREND_SQL,
+        "gift_campaign_run": runs.GIFT_CAMPAIGN_RUN_SQL,
+        "campaign_run_performance": runs.CAMPAIGN_RUN_PERFORMANCE_SQL,
+        "campaign_pacing": with_params(runs.CAMPAIGN_PACING_SQL, as_of=as_of),
+        "campaign_daily_cumulative": runs.CAMPAIGN_DAILY_CUMULATIVE_SQL,
+        "top_donors_per_campaign": with_params(runs.TOP_DONORS_PER_CAMPAIGN_SQL, k=runs.TOP_DONORS_PER_CAMPAIGN),
+        "campaign_cooccurrence": runs.CAMPAIGN_COOCCURRENCE_SQL,
+        "campaign_name_reconciliation": runs.CAMPAIGN_NAME_RECONCILIATION_SQL,
+        "reactivation_by_campaign": with_params(runs.REACTIVATION_BY_CAMPAIGN_SQL, gap_days=giv.REACTIVATION_GAP_DAYS),
+        "income_cube": brk.INCOME_CUBE_SQL,
+        "fund_type_income_by_year": brk.FUND_TYPE_INCOME_BY_YEAR_SQL,
+        "donor_type_income_by_year": brk.DONOR_TYPE_INCOME_BY_YEAR_SQL,
+        "gift_aid_by_month": brk.GIFT_AID_BY_MONTH_SQL,
+        "gift_aid_claim_batch": with_params(brk.GIFT_AID_CLAIM_BATCH_SQL, as_of=as_of),
+        "gift_aid_ineligible_claims": brk.GIFT_AID_INELIGIBLE_CLAIMS_SQL,
+        "late_gift_report": brk.LATE_GIFT_REPORT_SQL,
+        "month_close_restatement": with_params(brk.MONTH_CLOSE_RESTATEMENT_SQL, close_days=brk.CLOSE_DAYS),
+        "gift_resend_audit": brk.GIFT_RESEND_AUDIT_SQL,
+        "first_gift_mismatch": brk.FIRST_GIFT_MISMATCH_SQL,
+        "consent_coverage_by_region": brk.CONSENT_COVERAGE_BY_REGION_SQL,
+        "heavy_hitter_donors": with_params(brk.HEAVY_HITTER_DONORS_SQL, min_share=brk.HEAVY_HITTER_SHARE),
     }
