@@ -14,12 +14,16 @@ from giftlens.operators import income as inc
 from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
 from giftlens.operators.gifts import with_params
-from giftlens.plans import REPORT_DATE, REPORT_YEAR
+from giftlens.operators import changes as chg
+from giftlens.operators import records as rec
+from giftlens.operators.gifts import GIFTS_CTE
+from giftlens.plans import LOAD_DATE, REPORT_DATE, REPORT_YEAR
+from giftlens.sources import loaders
 
 
 def reference_sql() -> dict[str, str]:
     as_of = REPORT_DATE.isoformat()
-    return {
+    sql = {
         "donation_calendar": inc.DONATION_CALENDAR_SQL,
         "ingest_summary": qual.INGEST_SUMMARY_SQL,
         "constraint_violations": qual.CONSTRAINT_VIOLATIONS_SQL,
@@ -81,3 +85,22 @@ def reference_sql() -> dict[str, str]:
         "consent_coverage_by_region": brk.CONSENT_COVERAGE_BY_REGION_SQL,
         "heavy_hitter_donors": with_params(brk.HEAVY_HITTER_DONORS_SQL, min_share=brk.HEAVY_HITTER_SHARE),
     }
+    sql.update(
+        {
+            "load_donors": loaders.LOAD_DONORS_SQL,
+            "load_donations": with_params(loaders.LOAD_DONATIONS_SQL, as_of=LOAD_DATE.isoformat()),
+            "load_campaigns": loaders.LOAD_CAMPAIGNS_SQL,
+            "gift_upsert": f"WITH {GIFTS_CTE} SELECT * FROM gifts",
+            "donor_change_apply": chg.DONOR_CHANGE_APPLY_SQL,
+            "donor_history_versions": chg.DONOR_HISTORY_VERSIONS_SQL,
+            "gdpr_erasure": chg.GDPR_ERASURE_SQL,
+            "merge_duplicate_donors": rec.MERGE_DUPLICATE_DONORS_SQL,
+            "refund_matching": rec.REFUND_MATCHING_SQL,
+        }
+    )
+    reports = ["validation_report", "monthly_income", "channel_income", "segment_distribution", "campaign_rag",
+               "headline_kpis"]
+    sql["nightly_reports"] = "\nUNION ALL\n".join(
+        f"SELECT '{r}' AS report, (SELECT count(*) FROM ({sql[r].strip()}))::BIGINT AS row_count" for r in reports
+    )
+    return sql
