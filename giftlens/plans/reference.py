@@ -19,6 +19,7 @@ from giftlens.operators import records as rec
 from giftlens.operators.gifts import GIFTS_CTE
 from giftlens.plans import LOAD_DATE, REPORT_DATE, REPORT_YEAR
 from giftlens.sources import loaders
+from giftlens.streaming import gift_streams as gs
 
 
 def reference_sql() -> dict[str, str]:
@@ -96,6 +97,11 @@ def reference_sql() -> dict[str, str]:
             "gdpr_erasure": chg.GDPR_ERASURE_SQL,
             "merge_duplicate_donors": rec.MERGE_DUPLICATE_DONORS_SQL,
             "refund_matching": rec.REFUND_MATCHING_SQL,
+            "gift_stream_load": f"WITH {GIFTS_CTE} SELECT * FROM gifts",
+            "stream_campaign_totals": gs.STREAM_CAMPAIGN_TOTALS_SQL,
+            "stream_donor_last_gift": gs.STREAM_DONOR_LAST_GIFT_SQL,
+            "stream_daily_income": gs.STREAM_DAILY_INCOME_SQL,
+            "stream_quality_counts": gs.STREAM_QUALITY_COUNTS_SQL,
         }
     )
     reports = ["validation_report", "monthly_income", "channel_income", "segment_distribution", "campaign_rag",
