@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DecimalType, LongType
 
 from giftlens.operators.gifts import current_gifts
 from giftlens.sources import store
 from giftlens.sources.tables import DONATIONS_SCHEMA
 
-# Columns of a version delta: +1 adds a gift version, -1 retracts it.
-DELTA_SCHEMA = (
-    "donation_id string, sign int, donor_id string, donation_date date, campaign string, "
-    "amount decimal(10,2), gift_aid boolean"
-)
-VERSION_STATE_SCHEMA = (
-    "recorded_at timestamp_ntz, donor_id string, donation_date date, campaign string, "
-    "amount decimal(10,2), gift_aid boolean"
-)
-
 # A row loaded before midnight at the start of this many days after its gift
 # date counts as on time in the daily income stream.
 ON_TIME_DAYS = 8
@@ -69,34 +57,36 @@ def gift_table_from_log(spark: SparkSession, log_dir: str) -> DataFrame:
 # ------------------------------------------------------------- version deltas
 
 
-def _version_deltas(key, batches, state):
-    """Per donation_id: keep the current version; for each later version,
-    emit -1 for the old version and +1 for the new one. Exact repeats and
-    older versions change nothing."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("recorded_at", kind="stable")
-    current = state.get if state.exists else None
-    out = []
-    for row in rows.itertuples(index=False):
-        if current is not None and not row.recorded_at > current[0]:
-            continue
-        if current is not None:
-            out.append((key[0], -1, current[1], current[2], current[3], current[4], current[5]))
-        current = (row.recorded_at, row.donor_id, row.donation_date, row.campaign, row.amount, row.gift_aid)
-        out.append((key[0], 1, current[1], current[2], current[3], current[4], current[5]))
-    state.update(current)
-    if out:
-        yield pd.DataFrame(
-            out, columns=["donation_id", "sign", "donor_id", "donation_date", "campaign", "amount", "gift_aid"]
-        )
+VERSION_COLUMNS = ["donation_id", "recorded_at", "donor_id", "donation_date", "campaign", "amount", "gift_aid"]
 
 
 def version_deltas(stream: DataFrame) -> DataFrame:
-    """Retract/add deltas of gift versions, keyed by donation_id. The state
-    holds one current version per gift."""
-    cols = ["donation_id", "recorded_at", "donor_id", "donation_date", "campaign", "amount", "gift_aid"]
-    return stream.select(*cols).groupBy("donation_id").applyInPandasWithState(
-        _version_deltas, DELTA_SCHEMA, VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    """Retract/add deltas of gift versions: +1 for each distinct version
+    (exact repeats dropped), -1 once for each version that a later version
+    of the same gift supersedes.
+
+    Built from Spark's own stateful operators, no Python: a deduplication
+    of versions, a stream-stream self-join that pairs a version with any
+    later version of its gift, and a deduplication of those pairs so each
+    superseded version is retracted exactly once, whichever order the
+    versions arrive in.
+    """
+    versions = stream.select(*VERSION_COLUMNS).dropDuplicates(["donation_id", "recorded_at"])
+    later = versions.select(F.col("donation_id").alias("_id"), F.col("recorded_at").alias("_later"))
+    pairs = versions.join(
+        later, (versions["donation_id"] == later["_id"]) & (later["_later"] > versions["recorded_at"])
     )
+    retracted = pairs.select(*VERSION_COLUMNS).dropDuplicates(["donation_id", "recorded_at"])
+    return versions.withColumn("sign", F.lit(1)).unionByName(retracted.withColumn("sign", F.lit(-1)))
+
+
+def start_delta_log(stream: DataFrame, log_dir: str, checkpoint: str, name: str):
+    """Append gift version deltas to an exactly-once Parquet log."""
+    writer = (
+        version_deltas(stream).writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint).option("path", log_dir)
+    )
+    return _run(writer, f"{name}_{abs(hash(log_dir)) % 10**8}")
 
 
 def _publish_each_batch(base: str, name: str):
@@ -117,26 +107,22 @@ def _publish_each_batch(base: str, name: str):
 # ------------------------------------------------------ stream_campaign_totals
 
 
-def start_campaign_totals(stream: DataFrame, out_base: str, checkpoint: str):
-    """Running gift count, gross and Gift Aid gift count per campaign value
-    over current gift versions; each batch publishes the full (small) table."""
-    deltas = version_deltas(stream)
+def start_campaign_totals(stream: DataFrame, log_dir: str, checkpoint: str):
+    """Log the version deltas that running campaign totals are folded from."""
+    return start_delta_log(stream, log_dir, checkpoint, "campaign_deltas")
+
+
+def campaign_totals_from_deltas(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Gift count, gross and Gift Aid gift count per campaign value over the
+    current gift versions, folded from the delta log; a corrected gift's
+    old version is retracted under its old campaign."""
+    deltas = spark.read.parquet(log_dir)
     totals = deltas.groupBy("campaign").agg(
         F.sum("sign").alias("gifts"),
         F.sum(F.col("sign") * F.col("amount")).alias("gross"),
         F.sum(F.when(F.col("gift_aid"), F.col("sign")).otherwise(0)).alias("gift_aid_gifts"),
     )
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publish_each_batch(out_base, "campaign_totals"))
-    )
-    return _run(writer, f"campaign_totals_{abs(hash(out_base)) % 10**8}")
-
-
-def campaign_totals_result(spark: SparkSession, out_base: str) -> DataFrame:
-    latest = store.read_latest(spark, out_base, "campaign_totals")
-    return latest.where(F.col("gifts") > 0).select(
+    return totals.where(F.col("gifts") > 0).select(
         "campaign",
         F.col("gifts").cast(LongType()),
         F.coalesce(F.col("gross"), F.lit(0)).cast(DecimalType(20, 2)).alias("gross"),
@@ -148,12 +134,8 @@ def campaign_totals_result(spark: SparkSession, out_base: str) -> DataFrame:
 
 
 def start_donor_deltas(stream: DataFrame, log_dir: str, checkpoint: str):
-    """Append gift version deltas to an exactly-once log."""
-    writer = (
-        version_deltas(stream).writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint).option("path", log_dir)
-    )
-    return _run(writer, f"donor_deltas_{abs(hash(log_dir)) % 10**8}")
+    """Log the version deltas that supporter totals are folded from."""
+    return start_delta_log(stream, log_dir, checkpoint, "donor_deltas")
 
 
 def donor_last_gift_from_deltas(spark: SparkSession, log_dir: str) -> DataFrame:
