@@ -21,16 +21,20 @@ def supporters(donors: DataFrame) -> DataFrame:
 def current_gifts(donations: DataFrame) -> DataFrame:
     """One row per donation_id: its latest ``recorded_at`` version.
 
-    Planned as one shuffle on donation_id with a partial group limit before
-    it, so repeats are dropped map-side. Columns not used downstream are
-    pruned through the window. Gift ids are near-unique, so no task sees a
-    large group.
+    Planned as one shuffle on donation_id; after it each task sorts its
+    share, keeps the rows carrying their gift's latest load time and drops
+    the exact copies among them with a hash aggregation that needs no
+    further shuffle. Nothing is sorted before the shuffle, and columns not
+    used downstream are pruned through the window. Gift ids are
+    near-unique, so no task sees a large group.
     """
-    latest_first = Window.partitionBy("donation_id").orderBy(F.col("recorded_at").desc())
+    per_gift = Window.partitionBy("donation_id")
+    latest = F.max("recorded_at").over(per_gift)
     return (
-        donations.withColumn("_version", F.row_number().over(latest_first))
-        .where(F.col("_version") == 1)
-        .drop("_version")
+        donations.withColumn("_latest", latest)
+        .where(F.col("recorded_at") == F.col("_latest"))
+        .drop("_latest")
+        .dropDuplicates(["donation_id"])
     )
 
 
