@@ -11,6 +11,7 @@ from giftlens.operators import campaigns as camp
 from giftlens.operators import donors as don
 from giftlens.operators import giving as giv
 from giftlens.operators import income as inc
+from giftlens.operators import modelling as mod
 from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
 from giftlens.plans import REPORT_DATE, REPORT_YEAR
@@ -275,3 +276,23 @@ def consent_coverage_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_donors(spark: SparkSession, data_dir: str, min_share: float = brk.HEAVY_HITTER_SHARE) -> DataFrame:
     return brk.heavy_hitter_donors(read_donations(spark, data_dir), min_share)
+
+
+def donor_kmeans_segments(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return mod.donor_kmeans_segments(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+
+
+def donor_lapse_model(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return mod.donor_lapse_model(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+
+
+def lapse_model_evaluation(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return mod.lapse_model_evaluation(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+
+
+def monthly_income_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return mod.monthly_income_forecast(read_donations(spark, data_dir), as_of)
+
+
+def income_forecast_backtest(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return mod.income_forecast_backtest(read_donations(spark, data_dir), as_of)
