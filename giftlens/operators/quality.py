@@ -8,12 +8,13 @@ no more than any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from giftlens.functions.numeric import round_half_even_ratio
 from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, supporters
+from giftlens.operators.scale import with_group_rank
 
 # Fields that identify a probable duplicate supporter record.
 DUPLICATE_KEYS = ["region", "acquisition_channel", "first_gift_date"]
@@ -145,10 +146,11 @@ CONSTRAINT_VIOLATIONS_SQL = _constraint_sql()
 def duplicate_donors(donors: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Supporter records that repeat an earlier record's region, channel and
     first gift date (NULL matching NULL), ranked by donor_id within each match;
-    the first of each match is not listed."""
+    the first of each match is not listed. Ranks come from global positions
+    over ranges, so a match group holding a large share of the supporters
+    (a default first gift date, say) is not ranked in one task."""
     keys = keys or DUPLICATE_KEYS
-    by_id = Window.partitionBy(*keys).orderBy("donor_id")
-    ranked = supporters(donors).withColumn("duplicate_rank", F.row_number().over(by_id))
+    ranked = with_group_rank(supporters(donors), keys, [F.col("donor_id")], "duplicate_rank")
     return ranked.where(F.col("duplicate_rank") > 1).select(
         "donor_id", "region", "acquisition_channel", "first_gift_date",
         F.col("duplicate_rank").cast(IntegerType()),

@@ -9,6 +9,8 @@
 * ``attach_row``: put the columns of a one-row aggregate on every row.
 * ``with_global_position``: 1-based position of each row in a total order,
   computed with range partitioning so no task holds more than its range.
+* ``with_group_rank``: 1-based rank of each row within its group, exact
+  even when one group holds a large share of all rows.
 """
 
 from __future__ import annotations
@@ -104,7 +106,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_global_position(
+    df: DataFrame, order: list[Column], name: str = "position", range_column: str | None = None
+) -> DataFrame:
     """``df`` with ``name``, the 1-based position of each row in ``order``
     (which must be a total order), and ``<name>_of``, the row count.
 
@@ -112,7 +116,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     range; each row's index inside its range plus the sizes of the earlier
     ranges gives its position. The ranged rows are checkpointed once so
     the sizes and the indexes come from the same materialisation and
-    survive a lost executor. Runs Spark jobs when called.
+    survive a lost executor. With ``range_column`` the number of each row's
+    range is kept in that column. Runs Spark jobs when called.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -130,10 +135,45 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy()).alias(f"{name}_of"),
     )
-    return (
+    positioned = (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_offset") + F.col("_idx") + 1)
-        .drop("_mid", "_part", "_idx", "_offset")
+        .drop("_mid", "_idx", "_offset")
+    )
+    if range_column:
+        return positioned.withColumnRenamed("_part", range_column)
+    return positioned.drop("_part")
+
+
+def with_group_rank(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """``df`` with ``name``, the 1-based rank of each row within its group of
+    equal ``keys`` (NULL equal to NULL) in ``order``, which must be a total
+    order within each group. Equal to ``row_number()`` over a window
+    partitioned by ``keys``, without putting a whole group into one task.
+
+    Rows get their global position in (``keys``, ``order``), computed over
+    ranges, so a large group is spread over several ranges. A group's first
+    position is the least of its per-range minimums: one row per group and
+    range, so even a group holding a third of the rows contributes only as
+    many rows as there are ranges. The rank is the position minus the
+    group's first position plus 1, joined back on (range, keys), where each
+    side holds at most one range's rows per key. Runs Spark jobs when called.
+    """
+    total = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    positioned = with_global_position(df, total, "_pos", range_column="_range")
+    starts = (
+        positioned.groupBy("_range", *keys)
+        .agg(F.min("_pos").alias("_range_start"))
+        .withColumn("_start", F.min("_range_start").over(Window.partitionBy(*keys)))
+        .select(*[F.col(k).alias(f"_start_{k}") for k in keys], F.col("_range").alias("_start_range"), "_start")
+    )
+    cond = F.col("_range") == F.col("_start_range")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_start_{k}"))
+    return (
+        positioned.join(starts, cond)
+        .withColumn(name, F.col("_pos") - F.col("_start") + 1)
+        .drop("_pos", "_range", "_start", "_start_range", "_pos_of", *[f"_start_{k}" for k in keys])
     )
 
 
