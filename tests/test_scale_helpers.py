@@ -40,3 +40,36 @@ def test_group_rank_matches_row_number(spark):
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("a", "b").orderBy(F.col("v").desc())))
     assert got.columns == want.columns
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_history_versions_with_a_hot_supporter(spark, tmp_path):
+    # Made-up feed: supporter "hot" holds most changes, so its events span
+    # several ranges; updates, consents and erasures are mixed so versions
+    # open and close across range edges, and some changes come twice.
+    import datetime as dt
+    import random
+
+    from giftlens.plans.storage_jobs import donor_history_versions
+    from giftlens.operators.changes import DONOR_HISTORY_VERSIONS_SQL
+    from giftlens.sources.tables import SCHEMAS
+    from tests.compare import assert_same, duck
+
+    rng = random.Random(7)
+    start = dt.datetime(2023, 1, 1)
+    donors = [
+        ("hot", "individual", "web", "London", dt.date(2020, 1, 1), True),
+        ("a", "individual", "event", "North", dt.date(2021, 5, 1), True),
+        ("b", "company", "mail", "South", dt.date(2019, 3, 2), False),
+        (None, "individual", "web", "Wales", dt.date(2022, 1, 1), True),
+    ]
+    updates = []
+    for i in range(600):
+        donor = "hot" if i % 10 else rng.choice(["a", "b", None, "c"])
+        kind = rng.choices(["update", "consent", "erase"], weights=[6, 3, 1])[0]
+        when = start + dt.timedelta(minutes=rng.randrange(5000))
+        updates.append((i, donor, when, kind, rng.choice(["individual", "company"]), "web", f"r{i % 4}", rng.random() < 0.5))
+    updates += updates[100:110]
+    tables = {"donors": donors, "donor_updates": updates, "donations": [], "campaigns": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same(donor_history_versions(spark, str(tmp_path)), duck(str(tmp_path)), DONOR_HISTORY_VERSIONS_SQL)
