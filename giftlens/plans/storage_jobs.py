@@ -10,6 +10,7 @@ registered as a query, the query form returns the stored result read back.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,11 +116,20 @@ def report_tables(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> dict
 def run_nightly_reports(spark: SparkSession, data_dir: str, out_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Validate, build and store the six report tables under ``out_dir``,
     each replacing the previous run's table whole. Returns one row per
-    report with the rows read back from storage."""
-    counts = []
-    for name, table in report_tables(spark, data_dir, as_of).items():
+    report with the rows read back from storage.
+
+    The reports are independent, so they are submitted from a thread pool:
+    Spark schedules their jobs side by side, and the small final stages of
+    one report run while another still scans the exports."""
+    tables = report_tables(spark, data_dir, as_of)
+
+    def publish_and_count(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, table = item
         store.publish(table, out_dir, name)
-        counts.append((name, store.read_latest(spark, out_dir, name).count()))
+        return name, store.read_latest(spark, out_dir, name).count()
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        counts = list(pool.map(publish_and_count, tables.items()))
     return spark.createDataFrame(counts, REPORT_ROWS_SCHEMA)
 
 
