@@ -8,16 +8,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftlens.operators.scale import checkpoint_dir
 
 # Texts are handled in runs of rows of about this many bytes, so a task's
 # memory doesn't follow the size of an Arrow batch.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Stands for a NULL id: before every other id.
 NO_ID = -(2**63)
+TAGS = 4096
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -29,18 +30,33 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or what is made from it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def whole_text() -> Column:
+    return F.coalesce(F.col("text"), F.lit(""))
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Columns ``doc`` (doc_id; NULL before all), ``tag`` and ``text`` (NULL as
     empty). The tag, a checksum of the text, tells apart rows that share an id."""
-    text = F.coalesce(F.col("text"), F.lit(""))
     return documents.select(
-        "doc_id",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.pmod(F.crc32(text.cast("binary")), F.lit(65536)).alias("tag"),
-        text.alias("text"),
+        F.pmod(F.crc32(whole_text().cast("binary")), F.lit(TAGS)).alias("tag"),
+        whole_text().alias("text"),
     )
 
 
+def id_of(doc: str = "doc") -> Column:
+    """The doc_id that ``keyed_texts`` made ``doc`` from."""
+    return F.when(F.col(doc) != NO_ID, F.col(doc))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in runs of rows whose ``column`` holds about ``size`` bytes."""
     for batch in batches:
@@ -64,6 +80,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[at[0] : at[-1]], at - at[0]
 
 
+def ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """start[0], start[0]+1, ... (n[0] of them), start[1], ... in one array."""
+    before = np.cumsum(n) - n
+    return np.repeat(start - before, n) + np.arange(int(n.sum()))
+
+
 def table(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema

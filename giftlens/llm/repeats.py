@@ -1,21 +1,18 @@
-"""Find every fixed-length window of tokens that an earlier document holds.
-
-Tokens are bytes or words. Sorting all windows of a corpus would move many
-times its size, so windows are first gathered into regions. Of the short
-grams inside a window, the one with the least hash is its anchor: a choice
-that depends on nothing but the window's own tokens, so equal windows have
-equal anchors at equal places. Neighbouring windows with one anchor form a
-region, and a corpus has one region for some tens of tokens.
-
-1. Regions are ordered over all tasks by anchor, then by content. A region
-   whose whole content an earlier document has is decided there and then.
-   The order is by ranges, so an anchor that a third of all documents share
-   is spread over many tasks, and tasks stream through their ranges.
-2. Where one anchor has several contents (at the edges of shared passages and
-   of edits), the first region of each content is taken apart into its
-   windows, which are compared one by one.
-
-Every region without a twin leaves after the first step.
+"""Sort all fixed-length windows of tokens by digits, and mark the repeated ones.
+
+Tokens are bytes or words. Moving every window of a corpus would take many
+times its size, so windows travel in bundles. Of the short grams inside a
+window, the one with the least hash is its anchor: a choice that depends on
+the window's own tokens only, so equal windows have equal anchors at equal
+places. Neighbouring windows with one anchor form a region, and a corpus has
+one region for some tens of tokens.
+
+``decide`` is one pass over bundles in order of key (the digit), content and
+place. A bundle whose whole content came earlier is repeated; a key with one
+content only is done; what else is left is split into finer bundles for the
+next pass. The order of the first pass is by ranges, so an anchor that a third
+of all documents share is spread over many tasks, and tasks stream through
+their ranges holding one batch.
 """
 
 from __future__ import annotations
@@ -24,60 +21,57 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftlens.llm.batches import slices, stored, table
+from giftlens.llm.hashing import BASE, Prefix, mixed
 
 # Texts longer than this many tokens are searched in overlapping parts.
 PART = 1 << 20
 HIGH, LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
-BASE = 0x9E3779B97F4A7C15
+MOST = (1 << 20) - 1
 
-REGION = pa.schema([(c, pa.int64()) for c in ("anchor", "content", "doc", "tag", "start", "n")])
-WINDOW = pa.schema([(c, pa.int64()) for c in ("first_half", "second_half", "doc", "tag", "start")])
-DDL = "anchor long, content long, doc long, tag long, start long, n long"
+REGION = pa.schema([(c, pa.int64()) for c in ("key", "content", "doc", "place")])
+REGION_DDL = "key long, content long, doc long, place long"
 
 # A task-side function: a batch with a text column -> (token hashes, offsets of the texts in them).
 Tokens = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Well-spread 64-bit values from any 64-bit values, one to one."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+def place_of(start: np.ndarray, tag: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """First window, tag of the text and number of windows in one value that sorts by them."""
+    return (start << 32) | (tag << 20) | n
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+def unplaced(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 32, (place >> 20) & 0xFFF, place & MOST
 
 
-class Prefix:
-    """Hashes of any stretch of tokens, from one running sum."""
+def start_of(place: str) -> Column:
+    return F.shiftright(place, 32)
 
-    _up = _down = np.empty(0, np.uint64)
 
-    def __init__(self, tokens: np.ndarray):
-        if Prefix._up.size <= tokens.size:
-            size = max(tokens.size + 1, 1 << 16)
-            Prefix._up, Prefix._down = powers(BASE, size), powers(pow(BASE, -1, 2**64), size)
-        self.sums = np.zeros(tokens.size + 1, np.uint64)
-        np.cumsum(tokens * Prefix._up[: tokens.size], out=self.sums[1:])
+def tag_of(place: str) -> Column:
+    return F.shiftright(place, 20).bitwiseAND(F.lit(0xFFF))
 
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * Prefix._down[start])
 
+def windows_of(place: str) -> Column:
+    return F.col(place).bitwiseAND(F.lit(MOST))
 
-def anchors(tokens: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each gram, and for each window start the place of its anchor."""
+
+def gram_hashes(tokens: np.ndarray, gram: int) -> np.ndarray:
+    """Hash of each gram along the last axis; ``gram`` is a power of two."""
     h, width = tokens, 1
     while width < gram:
-        h = h[:-width] * np.uint64(BASE + 2 * width) + h[width:]
+        h = h[..., :-width] * np.uint64(BASE + 2 * width) + h[..., width:]
         width *= 2
-    h = mixed(h)
+    return mixed(h)
+
+
+def anchors(tokens: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each gram, and for each window start the place of its anchor."""
+    h = gram_hashes(tokens, gram)
     least, width, span = (h & HIGH) | np.arange(h.size, dtype=np.uint64), 1, window - gram + 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
@@ -87,126 +81,138 @@ def anchors(tokens: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.
     return h, (least & LOW).astype(np.int64)
 
 
-def part_regions(tokens: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+NO_REGIONS = (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+
+
+def part_regions(tokens: np.ndarray, offsets: np.ndarray, window: int, gram: int, own: bool) -> tuple[np.ndarray, ...]:
     """Regions of texts that stand one after another: text index, start in the
-    text, number of windows, anchor hash, content hash."""
+    text, number of windows, anchor hash, content hash.
+
+    A text that repeats itself without a break has runs of equal regions. Such
+    a run counts as one region; with ``own`` all but its first part become a
+    region of key 0, which is known to be repeated.
+    """
     if tokens.size < window:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        return NO_REGIONS
     h, anchor = anchors(tokens, window, gram)
     ends = np.repeat(offsets[1:], np.diff(offsets))[: anchor.size]
     at = np.flatnonzero(np.arange(anchor.size) + window <= ends)
     if not at.size:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        return NO_REGIONS
     of = anchor[at]
     new = np.flatnonzero(np.concatenate([[True], (np.diff(of) != 0) | (np.diff(at) != 1)]))
     start, last = at[new], at[np.concatenate([new[1:], [at.size]]) - 1]
     lead = (of[new] - start).astype(np.uint64)
     content = mixed(Prefix(tokens).of(start, last + window) + lead * np.uint64(BASE) + (last - start).astype(np.uint64))
-    name = h[of[new]]
-    # A text that repeats itself without a break has runs of equal regions: each run counts as one.
-    same = np.concatenate([[False], (content[1:] == content[:-1]) & (name[1:] == name[:-1]) & (start[1:] == last[:-1] + 1)])
+    key = h[of[new]]
+    same = np.concatenate([[False], (content[1:] == content[:-1]) & (key[1:] == key[:-1]) & (start[1:] == last[:-1] + 1)])
     first = np.flatnonzero(~same)
-    last = last[np.concatenate([first[1:], [same.size]]) - 1]
-    start = start[first]
+    run_end = last[np.concatenate([first[1:], [same.size]]) - 1]
+    start, last, key, content = start[first], last[first], key[first], content[first]
+    if own:
+        more = np.flatnonzero(run_end > last)
+        start, run_end = np.concatenate([start, last[more] + 1]), np.concatenate([last, run_end[more]])
+        key = np.concatenate([key, np.zeros(more.size, np.uint64)])
+        content = np.concatenate([content, content[more]])
     text = np.searchsorted(offsets, start, side="right") - 1
-    return text, start - offsets[text], last - start + 1, name[first], content[first]
+    return text, start - offsets[text], run_end - start + 1, key, content
 
 
-def regions(tokens: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+def regions(tokens: np.ndarray, offsets: np.ndarray, window: int, gram: int, own: bool) -> Iterator[tuple[np.ndarray, ...]]:
     """``part_regions`` of any number of texts, in parts of bounded size."""
-    found, i, n = [], 0, offsets.size - 1
+    i, n = 0, offsets.size - 1
     while i < n:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + PART, side="right")) - 1)
         lo, hi = int(offsets[i]), int(offsets[j])
         for at in range(lo, max(hi - window + 1, lo + 1), PART) if j == i + 1 else [lo]:
             to = min(hi, at + PART + window - 1) if j == i + 1 else hi
             bounds = np.array([0, to - at]) if j == i + 1 else offsets[i : j + 1] - lo
-            text, start, *rest = part_regions(tokens[at:to], bounds, window, gram)
-            found.append((text + i, start + (at - lo), *rest))
+            text, start, *rest = part_regions(tokens[at:to], bounds, window, gram, own)
+            yield text + i, start + (at - lo), *rest
         i = j
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else part_regions(tokens[:0], offsets[:1], window, gram)
 
 
-def signed(x: np.ndarray) -> np.ndarray:
-    return x.view(np.int64)
-
-
-def find_regions(batches: Iterator[pa.RecordBatch], tokens: Tokens, window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def find_regions(batches: Iterator[pa.RecordBatch], tokens: Tokens, window: int, gram: int, own: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        text, start, n, anchor, content = regions(*tokens(batch), window, gram)
-        doc, tag = (batch.column(c).to_numpy()[text] for c in ("doc", "tag"))
-        yield table(REGION, signed(anchor), signed(content), doc, tag, start, n)
-
-
-def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From regions in order of anchor, content and document: those that an
-    earlier document has whole, with that document as ``ref``, and those to be
-    compared window by window, with no ``ref``. Holds one batch at a time."""
+        docs, tags = (batch.column(c).to_numpy() for c in ("doc", "tag"))
+        for text, start, n, key, content in regions(*tokens(batch), window, gram, own):
+            while (n > MOST).any():
+                long = n > MOST
+                text, key, content = (np.concatenate([x, x[long]]) for x in (text, key, content))
+                start, n = np.concatenate([start, start[long] + MOST]), np.concatenate([np.minimum(n, MOST), n[long] - MOST])
+            yield table(REGION, key.view(np.int64), content.view(np.int64), docs[text], place_of(start, tags[text], n))
+
+
+def decide(batches: Iterator[pa.RecordBatch], own: bool) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """One pass over bundles (key, content columns, doc, place) in that order.
+
+    Yields each batch's bundles that are repeated or still open, with a flag
+    for the repeated, and the document and place of the first that holds the
+    content. With ``own`` a bundle also repeats an earlier one of its own
+    document. Whatever a task's range cuts off stays open: a first bundle of a
+    range or batch is never taken for settled.
+    """
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        a, c, d = (batch.column(i).to_numpy() for i in range(3))
-        run = np.concatenate([[last is None or last[:2] != (a[0], c[0])], (a[1:] != a[:-1]) | (c[1:] != c[:-1])])
-        begins = np.maximum.accumulate(np.where(run, np.arange(a.size), -1))
-        first = np.where(begins >= 0, d[begins], last[2] if last else 0)
-        last = (a[-1], c[-1], first[-1])
-        # An anchor with one content has nothing more to compare. The first and
-        # the last of a batch may go on outside it.
-        names = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]]))
-        settled = np.minimum.reduceat(c, names) == np.maximum.reduceat(c, names)
+        key, *content, doc, place = (c.to_numpy() for c in batch.columns)
+        begins = [last is None or last[0] != [key[0], *(c[0] for c in content)]]
+        new_key = np.concatenate([[True], key[1:] != key[:-1]])
+        other = np.logical_or.reduce([c[1:] != c[:-1] for c in content])
+        run = np.concatenate([begins, new_key[1:] | other])
+        since = np.maximum.accumulate(np.where(run, np.arange(key.size), -1))
+        first = np.where(since >= 0, doc[since], last[1] if last else 0)
+        where = np.where(since >= 0, place[since], last[2] if last else 0)
+        last = [key[-1], *(c[-1] for c in content)], first[-1], where[-1]
+        groups = np.flatnonzero(new_key)
+        settled = np.add.reduceat(run & ~new_key, groups) == 0
         settled[[0, -1]] = False
-        gone = d > first
-        keep = gone | ~np.repeat(settled, np.diff(np.append(names, a.size)))
-        ref = pa.array(first[keep], pa.int64(), mask=~gone[keep])
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(batch.column(i).to_numpy()[keep]) for i in range(2, 6)), ref], names=["doc", "tag", "start", "n", "ref"]
-        )
+        repeated = doc > first
+        if own:
+            repeated |= (doc == first) & (place > where) | (key == 0)
+        keep = np.flatnonzero(repeated | ~np.repeat(settled, np.diff(np.append(groups, key.size))))
+        yield batch.take(pa.array(keep)), repeated[keep], first[keep], where[keep]
+
+
+def first_pass(texts: DataFrame, tokens: Tokens, window: int, gram: int, own: bool) -> DataFrame:
+    """The regions of ``texts`` (as from ``keyed_texts``) that are repeated, with
+    the first ``ref`` document and ``ref_place``, or still open, with NULLs.
+    Runs a Spark job that stores them."""
+    found = texts.mapInArrow(lambda it: find_regions(it, tokens, window, gram, own), REGION_DDL)
+    order = ["key", "content", "doc", "place"]
+    ranged = found.repartitionByRange(*order).sortWithinPartitions(*order)
 
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, repeated, ref, where in decide(batches, own):
+            refs = [pa.array(x, pa.int64(), mask=~repeated) for x in (ref, where)]
+            yield pa.RecordBatch.from_arrays([*rows.columns[-2:], *refs], names=["doc", "place", "ref", "ref_place"])
 
-def take_apart(batches: Iterator[pa.RecordBatch], tokens: Tokens, window: int) -> Iterator[pa.RecordBatch]:
-    """Each window of the regions listed in ``open``, by the hashes of its two halves."""
-    for batch in slices(batches):
-        values, offsets = tokens(batch)
-        lists = batch.column("open")
-        each = lists.flatten()
-        row = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-        start, n = each.field("start").to_numpy(), each.field("n").to_numpy()
-        doc, tag = (batch.column(c).to_numpy() for c in ("doc", "tag"))
-        for lo in range(0, batch.num_rows):
-            mine = row == lo
-            if not mine.any():
-                continue
-            at = np.unique(np.concatenate([np.arange(s, s + k) for s, k in zip(start[mine], n[mine], strict=True)]))
-            sums = Prefix(values[offsets[lo] : offsets[lo + 1]])
-            halves = (sums.of(at, at + window // 2), sums.of(at + window // 2, at + window))
-            _, once = np.unique(np.stack(halves, axis=1), axis=0, return_index=True) if at.size > 4 * window else (None, slice(None))
-            del once
-            yield table(WINDOW, *map(signed, halves), np.full(at.size, doc[lo]), np.full(at.size, tag[lo]), at)
-
-
-def seen_earlier(texts: DataFrame, tokens: Tokens, window: int, gram: int) -> DataFrame:
-    """``texts`` (as from ``keyed_texts``) with ``found``: starts of windows that
-    a document with a smaller id also holds, as runs of ``n`` windows from
-    token ``start`` on, and ``ref``, the first document that holds them. NULL
-    where there are none.
-
-    ``tokens`` gives a batch's tokens as 64-bit values. ``gram`` is a power of
-    two below ``window``. Runs Spark jobs when called.
-    """
-    found = texts.mapInArrow(lambda it: find_regions(it, tokens, window, gram), DDL)
-    order = ["anchor", "content", "doc", "start"]
-    ranged = found.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = stored(ranged.mapInArrow(decide, "doc long, tag long, start long, n long, ref long"))
-
-    mine = ["doc", "tag"]
-    still_open = marked.where(F.col("ref").isNull()).groupBy(mine).agg(F.collect_list(F.struct("start", "n")).alias("open"))
-    windows = texts.join(still_open, mine).select(*mine, "text", "open")
-    windows = windows.mapInArrow(lambda it: take_apart(it, tokens, window), "first_half long, second_half long, doc long, tag long, start long")
-    halves = ["first_half", "second_half"]
-    firsts = windows.groupBy(halves).agg(F.min("doc").alias("ref"), F.max("doc").alias("_top")).where("ref < _top")
-    edges = windows.join(firsts, halves).where("doc > ref").select(*mine, "start", F.lit(1).cast("long").alias("n"), "ref")
-
-    whole = marked.where(F.col("ref").isNotNull())
-    per_text = whole.unionByName(edges).groupBy(mine).agg(F.collect_list(F.struct("start", "n", "ref")).alias("found"))
-    return texts.join(per_text, mine, "left")
+    return stored(ranged.mapInArrow(marked, "doc long, place long, ref long, ref_place long"))
+
+
+def texts_of_open(texts: DataFrame, marked: DataFrame) -> DataFrame:
+    """Each text that has open regions, with their places as ``open``."""
+    places = marked.where(F.col("ref").isNull()).groupBy("doc", tag_of("place").alias("tag")).agg(F.collect_list("place").alias("open"))
+    return texts.join(places, ["doc", "tag"])
+
+
+def open_places(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a slice of ``texts_of_open``: row, start and number of windows of each open region."""
+    lists = batch.column("open")
+    start, _, n = unplaced(lists.flatten().to_numpy())
+    return np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy())), start, n
+
+
+def with_found(texts: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
+    """``texts`` with ``found``, the list of their repeated stretches (NULL: none)."""
+    per_text = found.groupBy("doc", tag_of("place").alias("tag")).agg(F.collect_list(F.struct("place", *columns)).alias("found"))
+    return texts.join(per_text, ["doc", "tag"], "left")
+
+
+def covered(size: int, start: np.ndarray, n: np.ndarray, window: int) -> np.ndarray:
+    """A flag for each of ``size`` tokens: inside one of the windows."""
+    steps = np.zeros(size + 1, np.int64)
+    np.add.at(steps, start, 1)
+    np.add.at(steps, start + n - 1 + window, -1)
+    return np.cumsum(steps[:-1]) > 0
