@@ -45,9 +45,10 @@ def whole_text() -> Column:
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Columns ``doc`` (doc_id; NULL before all), ``tag`` and ``text`` (NULL as
     empty). The tag, a checksum of the text, tells apart rows that share an id."""
+    # No column can be NULL, so every join plans the same exchange of texts and Spark reuses it.
     return documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.pmod(F.crc32(whole_text().cast("binary")), F.lit(TAGS)).alias("tag"),
+        F.coalesce(F.pmod(F.crc32(whole_text().cast("binary")), F.lit(TAGS)), F.lit(0)).alias("tag"),
         whole_text().alias("text"),
     )
 
