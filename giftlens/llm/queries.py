@@ -6,12 +6,17 @@ and reduces what it returns to one comparable row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens.llm.byte_repeats import repeated_bytes
+from giftlens.llm.mixing import mixed_sizes
+from giftlens.llm.packing import packed_sequences
 from giftlens.llm.quality import fit_quality_model, quality_verdicts
 from giftlens.llm.reference_factors import repeated_passages
+from giftlens.llm.secrets import KINDS, scanned
 from giftlens.llm.simhash import near_duplicates
 
 
@@ -19,6 +24,17 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def token_ranks(folder: str | None = None) -> bytes:
+    """The rank file of the byte-pair vocabulary, from the folder that TOKENIZER_DIR names unless one is given."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def source_weights(sources: list[str | None]) -> list[int]:
+    """Weights 3, 1, 2, repeating, for the sorted sources."""
+    return [(3, 1, 2)[i % 3] for i in range(len(sources))]
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document and whether it is good enough to train on."""
     documents = read(spark, data_dir, "documents")
@@ -39,3 +55,27 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and the group of near copies it belongs to."""
     return near_duplicates(read(spark, data_dir, "documents"), shingle=4, most=4)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in sequences of 1024 tokens."""
+    return packed_sequences(read(spark, data_dir, "documents"), token_ranks(), size=1024)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes."""
+    return mixed_sizes(read(spark, data_dir, "documents"), source_weights, share=1.5, most=2.0)
+
+
+def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts of the known forms, and where all of them are."""
+    found = scanned(read(spark, data_dir, "documents"))
+    known = F.filter("secrets", lambda x: x["rank"] < len(KINDS))
+
+    def written(spans) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(known), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
