@@ -129,7 +129,8 @@ class Mix:
 
     def taken(self) -> DataFrame:
         """The mix: its slots with the words ``start`` to ``end`` of ``row`` that each holds."""
-        return self.slots.join(self.parts, ["source_index", "block"])
+        # Spark takes the slots for as few as the runs that they are made from, and would broadcast them.
+        return self.slots.join(self.parts.hint("merge"), ["source_index", "block"])
 
 
 def mixed_sizes(documents: DataFrame, weigh, share: float = 1.5, most: float = 2.0, seed: int = 1) -> DataFrame:

@@ -6,8 +6,10 @@ and reduces what it returns to one comparable row per document.
 
 from __future__ import annotations
 
+import math
 import os
 
+import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from giftlens.llm.quality import fit_quality_model, quality_verdicts
 from giftlens.llm.reference_factors import repeated_passages
 from giftlens.llm.secrets import KINDS, scanned
 from giftlens.llm.simhash import near_duplicates
+from giftlens.llm.unigram import token_counts
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +33,15 @@ def token_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def ranked_vocabulary(folder: str | None = None) -> list[tuple[str, float]]:
+    """Pieces of the sentence-piece vocabulary. It has ranks, not probabilities:
+    these follow from Zipf's law, and single characters come last."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    return [(model.id_to_piece(i), -math.log(rank + 2.7)) for rank, i in enumerate(ids)]
+
+
 def source_weights(sources: list[str | None]) -> list[int]:
     """Weights 3, 1, 2, repeating, for the sorted sources."""
     return [(3, 1, 2)[i % 3] for i in range(len(sources))]
@@ -79,3 +91,8 @@ def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, KINDS), F.sha2(written(known), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has under a unigram vocabulary."""
+    return token_counts(read(spark, data_dir, "documents"), ranked_vocabulary())
