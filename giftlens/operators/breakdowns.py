@@ -3,7 +3,7 @@
 Where a gift needs an attribute of its supporter, gifts are first reduced
 to one row per supporter and period, so the join pairs small rows; only the
 claim lists, which must name each gift, join gift rows, through the
-hot-key-aware ``lookup_join``.
+join, whose skewed partitions Spark splits.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from giftlens.functions import rules
 from giftlens.functions.text import WHITE_SPACE_CLASS, clean_text
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, supporters
-from giftlens.operators.scale import attach_row, lookup_join
+from giftlens.operators.scale import attach_row
 
 
 def is_individual(donor_type: Column) -> Column:
@@ -197,7 +197,7 @@ def gift_aid_claim_batch(donors: DataFrame, donations: DataFrame, as_of) -> Data
     """Gifts eligible for a Gift Aid claim (declared, above zero, dated up
     to ``as_of``, given by an individual supporter) with the reclaim value."""
     candidates = _claimable_candidates(donations).where(F.col("donation_date") <= as_date(as_of))
-    eligible = lookup_join(candidates, _individual_ids(donors), "donor_id", "left_semi")
+    eligible = candidates.join(_individual_ids(donors), "donor_id", "left_semi")
     return eligible.select(
         "donation_id",
         "donor_id",
@@ -220,7 +220,7 @@ def gift_aid_ineligible_claims(donors: DataFrame, donations: DataFrame) -> DataF
     (no supporter record) or 'not_individual'."""
     declared = current_gifts(donations).where(F.col("gift_aid")).select("donation_id", "donor_id", "amount")
     people = supporters(donors).select("donor_id", "donor_type", F.lit(True).alias("_known"))
-    joined = lookup_join(declared, people, "donor_id", "left")
+    joined = declared.join(people, "donor_id", "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_donor"))
         .when(~is_individual(F.col("donor_type")), F.lit("not_individual"))

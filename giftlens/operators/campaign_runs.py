@@ -18,7 +18,6 @@ from giftlens.functions.numeric import decimal_percent, sql_money_percent
 from giftlens.functions.text import match_key
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import GIFTS_CTE, current_gifts
-from giftlens.operators.scale import lookup_join
 
 # DuckDB spelling of the cleaning used to compare campaign names.
 SQL_MATCH_KEY = (
@@ -56,7 +55,7 @@ def gift_campaign_run(donations: DataFrame, campaigns: DataFrame) -> DataFrame:
     largest id. NULL when none matches."""
     gifts = current_gifts(donations).select("donation_id", "campaign", "donation_date")
     runs = _runs_by_campaign_text(gifts, campaigns)
-    joined = lookup_join(gifts, runs, "campaign", "left")
+    joined = gifts.join(runs, "campaign", "left")
     inside = F.filter(
         "_runs",
         lambda r: (r["start_date"] <= F.col("donation_date"))
@@ -85,7 +84,7 @@ def campaign_run_performance(donations: DataFrame, campaigns: DataFrame) -> Data
     gross and Gift Aid value, against its target with a status."""
     gifts = current_gifts(donations).select("donation_id", "campaign", "donation_date", "amount", "gift_aid")
     runs = _runs_by_campaign_text(gifts, campaigns)
-    joined = lookup_join(gifts, runs, "campaign", "inner")
+    joined = gifts.join(runs, "campaign", "inner")
     inside = F.filter(
         "_runs",
         lambda r: (r["start_date"] <= F.col("donation_date"))
@@ -155,7 +154,7 @@ def campaign_pacing(donations: DataFrame, campaigns: DataFrame, as_of) -> DataFr
     elapsed = F.datediff(upto, F.col("start_date")) + 1
     length = F.datediff(F.col("end_date"), F.col("start_date")) + 1
     pct_time = F.when(
-        F.col("end_date").isNotNull() & (when >= F.col("start_date")) & (length > 0),
+        F.col("end_date").isNotNull() & (when >= F.col("start_date")) & (length != 0),
         F.least(F.greatest(elapsed * 100.0 / length, F.lit(0.0)), F.lit(100.0)),
     )
     return out.select(
@@ -176,7 +175,7 @@ a AS (SELECT r.campaign_id, coalesce(sum(g.amount), 0) AS gross
                           AND g.donation_date <= r.upto GROUP BY 1),
 b AS (SELECT r.campaign_id, r.campaign_name, coalesce(a.gross, 0)::DECIMAL(20,2) AS gross_to_date,
              CASE WHEN r.target_amount <> 0 THEN (coalesce(a.gross, 0) * 100 / r.target_amount)::DOUBLE END AS pct_target,
-             CASE WHEN r.end_date IS NOT NULL AND DATE '$as_of' >= r.start_date AND r.end_date >= r.start_date THEN
+             CASE WHEN r.end_date IS NOT NULL AND DATE '$as_of' >= r.start_date AND r.end_date - r.start_date + 1 <> 0 THEN
                   least(greatest((r.upto - r.start_date + 1) * 100.0 / (r.end_date - r.start_date + 1), 0.0), 100.0)
              END::DOUBLE AS pct_time
       FROM r LEFT JOIN a USING (campaign_id))

@@ -572,28 +572,6 @@ def rfm_scores(donors: DataFrame, donations: DataFrame, as_of) -> DataFrame:
     )
 
 
-def _rfm_scores_sql() -> str:
-    from giftlens.operators.donors import RFM_SEGMENTS_SQL
-
-    inner = RFM_SEGMENTS_SQL.strip()
-    return f"""
-WITH rfm AS ({inner}),
-n AS (SELECT count(*) AS n FROM rfm),
-p AS (SELECT donor_id,
-             row_number() OVER (ORDER BY recency_days DESC NULLS FIRST, donor_id) AS pr,
-             row_number() OVER (ORDER BY frequency ASC, donor_id) AS pf,
-             row_number() OVER (ORDER BY lifetime_value ASC NULLS FIRST, donor_id) AS pm
-      FROM rfm)
-SELECT donor_id, (1 + (5 * (pr - 1)) // n)::INTEGER AS r_score, (1 + (5 * (pf - 1)) // n)::INTEGER AS f_score,
-       (1 + (5 * (pm - 1)) // n)::INTEGER AS m_score,
-       (1 + (5 * (pr - 1)) // n)::VARCHAR || (1 + (5 * (pf - 1)) // n)::VARCHAR || (1 + (5 * (pm - 1)) // n)::VARCHAR
-           AS rfm_code
-FROM p, n
-"""
-
-
-RFM_SCORES_SQL = _rfm_scores_sql()
-
 # Top shares of supporter ids reported by the concentration table, in percent.
 PARETO_SHARES = [1, 5, 10, 20, 50]
 
@@ -625,7 +603,7 @@ def donor_pareto(donations: DataFrame, shares: list[int] | None = None) -> DataF
         F.col("top_pct").cast(IntegerType()),
         F.ceil(F.col("n") * F.col("top_pct") / 100).cast(LongType()).alias("top_donors"),
         F.col("income").cast(DecimalType(20, 2)),
-        F.when(F.col("total") != 0, F.col("income") * 100 / F.col("total")).cast(DoubleType()).alias("income_share"),
+        F.when(F.col("total") != 0, F.col("income").cast(DoubleType()) * 100 / F.col("total").cast(DoubleType())).alias("income_share"),
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, supporters
 from giftlens.operators.quality import DUPLICATE_KEYS
-from giftlens.operators.scale import lookup_join
 
 
 def survivor_map(donors: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def merge_duplicate_donors(donors: DataFrame, donations: DataFrame, keys: list[s
     its duplicate group; orphan and NULL ids stay as they are."""
     gifts = current_gifts(donations).select("donation_id", "donor_id", "amount", "donation_date")
     mapping = survivor_map(donors, keys)
-    joined = lookup_join(gifts, mapping, "donor_id", "left")
+    joined = gifts.join(mapping, "donor_id", "left")
     return joined.select(
         "donation_id",
         F.col("donor_id").alias("original_donor_id"),

@@ -1,11 +1,5 @@
 """Building blocks that keep row-level work spread over tasks.
 
-* ``lookup_join``: join a large fact table to a per-key lookup when a few
-  keys may hold a large share of the facts (a pooled cash-collection record
-  can carry a tenth of all gifts). Hot keys are found with a map-side
-  combined count, capped to a fixed number, and their lookup rows are
-  broadcast; all other keys take an ordinary shuffle join. NULL keys never
-  match and skip the join.
 * ``attach_row``: put the columns of a one-row aggregate on every row.
 * ``with_global_position``: 1-based position of each row in a total order,
   computed with range partitioning so no task holds more than its range.
@@ -15,66 +9,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A key holding at least this many facts is joined map-side against a
-# broadcast copy of its lookup rows.
-HOT_KEY_MIN_ROWS = 100_000
-# At most this many hot keys are broadcast (the largest ones); any further
-# heavy keys are left to the shuffle join and Spark's adaptive skew split.
-HOT_KEY_LIMIT = 64
-
-
-def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """The (at most ``limit``) non-NULL keys with ``min_rows`` or more facts."""
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_facts"))
-    return counts.where(F.col("_facts") >= min_rows).orderBy(F.col("_facts").desc(), F.col(key)).limit(limit).select(key)
-
-
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    min_rows: int = HOT_KEY_MIN_ROWS,
-    limit: int = HOT_KEY_LIMIT,
-) -> DataFrame:
-    """``facts`` joined to ``lookup`` on ``key`` (``how`` is 'left', 'inner',
-    'left_semi' or 'left_anti'). ``lookup`` must hold few rows per key.
-
-    Facts of hot keys meet a broadcast of just those keys' lookup rows (at
-    most ``limit`` keys, so the broadcast is bounded); the rest use a
-    shuffle join in which no key holds ``min_rows`` facts or more.
-    """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot_keys(facts, key, min_rows, limit))
-    with_key = facts.where(F.col(key).isNotNull())
-    hot_facts = with_key.join(hot, key, "left_semi")
-    cold_facts = with_key.join(hot, key, "left_anti")
-    hot_lookup = lookup.join(hot, key, "left_semi")
-    parts = [
-        hot_facts.join(F.broadcast(hot_lookup), key, how),
-        cold_facts.join(lookup, key, how),
-    ]
-    if how in ("left", "left_anti"):
-        # A NULL key matches nothing: keep those facts as they are.
-        nulls = facts.where(F.col(key).isNull())
-        if how == "left":
-            extra = [c for c in lookup.columns if c != key]
-            types = {f.name: f.dataType for f in lookup.schema.fields}
-            nulls = nulls.select(*facts.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra])
-        parts.append(nulls)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Every row of ``df`` with the columns of ``one_row`` added.
 
@@ -175,8 +114,3 @@ def with_group_rank(df: DataFrame, keys: list[str], order: list[Column], name: s
         .withColumn(name, F.col("_pos") - F.col("_start") + 1)
         .drop("_pos", "_range", "_start", "_start_range", "_pos_of", *[f"_start_{k}" for k in keys])
     )
-
-
-def ensure_local_folder(path: str) -> str:
-    os.makedirs(path, exist_ok=True)
-    return path

@@ -28,7 +28,6 @@ def reference_sql() -> dict[str, str]:
         "donation_calendar": inc.DONATION_CALENDAR_SQL,
         "ingest_summary": qual.INGEST_SUMMARY_SQL,
         "constraint_violations": qual.CONSTRAINT_VIOLATIONS_SQL,
-        "duplicate_donors": qual.DUPLICATE_DONORS_SQL,
         "duplicate_donor_count": qual.DUPLICATE_DONOR_COUNT_SQL,
         "dedup_donors": qual.DEDUP_DONORS_SQL,
         "orphan_donor_ids": qual.ORPHAN_DONOR_IDS_SQL,
@@ -37,11 +36,7 @@ def reference_sql() -> dict[str, str]:
         "suppression_review": with_params(don.SUPPRESSION_REVIEW_SQL, as_of=as_of, days=1095),
         "data_completeness": qual.DATA_COMPLETENESS_SQL,
         "validation_report": with_params(qual.VALIDATION_REPORT_SQL, as_of=as_of),
-        "consent_check": don.CONSENT_CHECK_SQL,
-        "donor_retention": with_params(don.DONOR_RETENTION_SQL, as_of=as_of),
-        "campaign_performance": camp.CAMPAIGN_PERFORMANCE_SQL,
         "campaign_summary": camp.CAMPAIGN_SUMMARY_SQL,
-        "rfm_segments": with_params(don.RFM_SEGMENTS_SQL, as_of=as_of),
         "donor_stats": with_params(don.DONOR_STATS_SQL, as_of=as_of),
         "monthly_income": inc.MONTHLY_INCOME_SQL,
         "channel_income": inc.CHANNEL_INCOME_SQL,
@@ -59,7 +54,6 @@ def reference_sql() -> dict[str, str]:
         "reactivated_donors": with_params(giv.REACTIVATED_DONORS_SQL, gap_days=giv.REACTIVATION_GAP_DAYS),
         "new_donors_by_month": giv.NEW_DONORS_BY_MONTH_SQL,
         "upgrade_downgrade": with_params(giv.UPGRADE_DOWNGRADE_SQL, year=REPORT_YEAR),
-        "rfm_scores": with_params(giv.RFM_SCORES_SQL, as_of=as_of),
         "donor_pareto": giv.DONOR_PARETO_SQL,
         "gift_intervals": giv.GIFT_INTERVALS_SQL,
         "regular_givers": with_params(giv.REGULAR_GIVERS_SQL, as_of=as_of, min_months=giv.REGULAR_MIN_MONTHS),

@@ -10,6 +10,7 @@ registered as a query, the query form returns the stored result read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,18 +80,23 @@ def run_load_campaigns(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     return _publish_load(loaders.load_campaigns(read_campaigns(spark, data_dir)), out_dir, "campaigns")
 
 
+def _stored(spark: SparkSession, data_dir: str, job: Callable, table: str) -> DataFrame:
+    """Run a job into a fresh folder and read back the table that it stored."""
+    out_dir = default_output(spark, table)
+    job(spark, data_dir, out_dir)
+    return store.read_latest(spark, out_dir, table)
+
+
 def load_donors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaders.load_donors(read_donors(spark, data_dir)).table
+    return _stored(spark, data_dir, run_load_donors, "donors")
 
 
-def load_donations(spark: SparkSession, data_dir: str, as_of=LOAD_DATE) -> DataFrame:
-    return loaders.load_donations(
-        read_donations(spark, data_dir), read_donors(spark, data_dir), read_campaigns(spark, data_dir), as_of
-    ).table
+def load_donations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, run_load_donations, "donations")
 
 
 def load_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaders.load_campaigns(read_campaigns(spark, data_dir)).table
+    return _stored(spark, data_dir, run_load_campaigns, "campaigns")
 
 
 # ---------------------------------------------------------- nightly reports
@@ -171,26 +177,26 @@ def gift_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def donor_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chg.donor_change_apply(read_donors(spark, data_dir), read_donor_updates(spark, data_dir))
+    return _stored(spark, data_dir, run_donor_change_apply, "donors")
 
 
 def run_donor_change_apply(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Publish the supporter table with the change feed applied."""
-    return store.publish(donor_change_apply(spark, data_dir), out_dir, "donors")
+    applied = chg.donor_change_apply(read_donors(spark, data_dir), read_donor_updates(spark, data_dir))
+    return store.publish(applied, out_dir, "donors")
 
 
 def donor_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chg.donor_history_versions(read_donors(spark, data_dir), read_donor_updates(spark, data_dir))
+    return _stored(spark, data_dir, run_donor_history_versions, "donor_history")
 
 
 def run_donor_history_versions(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    return store.publish(donor_history_versions(spark, data_dir), out_dir, "donor_history")
+    versions = chg.donor_history_versions(read_donors(spark, data_dir), read_donor_updates(spark, data_dir))
+    return store.publish(versions, out_dir, "donor_history")
 
 
 def gdpr_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chg.gdpr_erasure(
-        read_donors(spark, data_dir), read_donations(spark, data_dir), read_donor_updates(spark, data_dir)
-    )
+    return _stored(spark, data_dir, run_gdpr_erasure, "erasure_audit")
 
 
 def run_gdpr_erasure(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -210,7 +216,7 @@ def run_gdpr_erasure(spark: SparkSession, data_dir: str, out_dir: str) -> str:
 
 
 def merge_duplicate_donors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.merge_duplicate_donors(read_donors(spark, data_dir), read_donations(spark, data_dir))
+    return _stored(spark, data_dir, run_merge_duplicate_donors, "gifts_merged")
 
 
 def run_merge_duplicate_donors(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -242,3 +248,15 @@ def run_gift_aid_claim_batch(spark: SparkSession, data_dir: str, out_dir: str, a
         out_dir,
         "gift_aid_claims",
     )
+
+
+def annual_giving_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, run_annual_giving_statement, "annual_statements")
+
+
+def donor_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, run_donor_360, "donor_360")
+
+
+def gift_aid_claim_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, run_gift_aid_claim_batch, "gift_aid_claims")

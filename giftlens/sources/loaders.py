@@ -17,7 +17,6 @@ from pyspark.sql.types import LongType
 from giftlens.functions.text import ACQUISITION_CHANNELS, DONOR_TYPES, canonical_choice, clean_text
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import current_gifts
-from giftlens.operators.scale import lookup_join
 
 # Longest region text the supporter table holds (characters).
 REGION_LIMIT = 30
@@ -104,7 +103,7 @@ def classify_gifts(donations: DataFrame, donors: DataFrame, campaigns: DataFrame
     the first reject rule the gift breaks (NULL when accepted)."""
     gifts = current_gifts(donations)
     known = donors.select("donor_id").distinct().withColumn("_known", F.lit(True))
-    checked = lookup_join(gifts, known, "donor_id", "left")
+    checked = gifts.join(known, "donor_id", "left")
     rule = (
         F.when(F.col("donor_id").isNull(), F.lit("missing_donor"))
         .when(F.col("_known").isNull(), F.lit("orphan_donor"))

@@ -27,6 +27,10 @@ COMMIT_SCHEMA = StructType(
 )
 
 
+# The default keeps milliseconds only, and the last rows merged would look new again.
+MARKS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def new_run_id() -> str:
     """Sortable, unique id of a run: UTC time then a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -58,7 +62,7 @@ def commits(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     path = commits_dir(base, name)
     if not _exists(spark, path):
         return None
-    return spark.read.schema(COMMIT_SCHEMA).json(path)
+    return spark.read.schema(COMMIT_SCHEMA).options(**MARKS).json(path)
 
 
 def latest_commit(spark: SparkSession, base: str, name: str):
@@ -92,7 +96,7 @@ def publish(
     writer.parquet(path)
     rows = spark.read.parquet(path).count()
     commit = spark.createDataFrame([(run_id, rows, high_water, note)], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").json(commits_dir(base, name))
+    commit.coalesce(1).write.mode("append").options(**MARKS).json(commits_dir(base, name))
     return run_id
 
 

@@ -140,3 +140,20 @@ def test_headline_labels(tables):
     row = rep.headline_kpis(donors, donations, AS_OF).first()
     assert (row.total_income, row.total_gift_aid, row.active_donors) == (Decimal("15440.99"), Decimal("970.0000"), 4)
     assert (row.income_label, row.gift_aid_label, row.donors_label) == ("£0.02M", "£1K", "4")
+
+
+def test_pareto_share_keeps_its_digits(spark):
+    from giftlens.operators.giving import donor_pareto
+
+    gifts = [(f"P{i}", f"D{i}", Decimal(a), D(2024, 1, 1), "A", None, None, _ts(None)) for i, a in enumerate(["1.00", "1.00", "1.00"])]
+    rows = {r.top_pct: r.income_share for r in donor_pareto(spark.createDataFrame(gifts, DONATIONS_SCHEMA)).collect()}
+    assert abs(rows[1] - 100 / 3) < 1e-12
+
+
+def test_pacing_of_a_run_that_ends_before_it_starts(spark):
+    from giftlens.operators.campaign_runs import campaign_pacing
+
+    runs = [("C1", "A", D(2024, 3, 10), D(2024, 3, 1), Decimal("10"), "Online"), ("C2", "A", D(2024, 3, 10), None, Decimal("10"), "Online")]
+    gifts = spark.createDataFrame([], DONATIONS_SCHEMA)
+    rows = campaign_pacing(gifts, spark.createDataFrame(runs, CAMPAIGNS_SCHEMA), AS_OF).collect()
+    assert {r.campaign_id: r.pct_time for r in rows} == {"C1": 100.0, "C2": None}

@@ -14,5 +14,5 @@ SQL = reference_sql()
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_matches_reference_sql(spark, sf_small, odd_dir, name, folder):
     data_dir = sf_small if folder == "small" else odd_dir
-    job = getattr(analytics, name, None) or getattr(storage_jobs, name, None) or getattr(streaming_jobs, name)
+    job = getattr(storage_jobs, name, None) or getattr(analytics, name, None) or getattr(streaming_jobs, name)
     assert_same(job(spark, data_dir), duck(data_dir), SQL[name])

@@ -1,24 +1,9 @@
-"""The skew-aware join and the global position against plain equivalents."""
+"""Global positions and group ranks against plain equivalents."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from giftlens.operators.scale import lookup_join, with_global_position, with_group_rank
-
-
-def _facts(spark):
-    # One key holds most rows, as a pooled record would; NULL keys included.
-    rows = [("hot", i) for i in range(300)] + [(f"k{i % 7}", i) for i in range(50)] + [(None, 1), (None, 2)]
-    return spark.createDataFrame(rows, "key string, v int")
-
-
-def test_lookup_join_matches_plain_join(spark):
-    facts = _facts(spark)
-    lookup = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k3", "B"), ("zz", "Z")], "key string, attr string")
-    for how in ["left", "inner", "left_semi", "left_anti"]:
-        got = lookup_join(facts, lookup, "key", how, min_rows=100, limit=4)
-        want = facts.join(lookup, "key", how)
-        assert sorted(got.select(*want.columns).collect(), key=str) == sorted(want.collect(), key=str), how
+from giftlens.operators.scale import with_global_position, with_group_rank
 
 
 def test_global_position_matches_row_number(spark):

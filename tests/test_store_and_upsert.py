@@ -33,7 +33,9 @@ def test_upsert_in_batches_equals_one_run(spark, odd_dir):
     # Later runs see the full export; repeating a run changes nothing.
     pq.write_table(rows, os.path.join(src, "donations.parquet"))
     run_gift_upsert(spark, src, base).count()
+    runs = store.commits(spark, base, "gifts").count()
     table = run_gift_upsert(spark, src, base)
+    assert store.commits(spark, base, "gifts").count() == runs == 2
     assert_same(table, duck(odd_dir), reference_sql()["gift_upsert"])
 
 
