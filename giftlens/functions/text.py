@@ -43,6 +43,11 @@ def clean_text(col: Column | str) -> Column:
     return F.when(trimmed != F.lit(""), trimmed)
 
 
+def sql_clean(column: str) -> str:
+    """DuckDB spelling of ``clean_text``."""
+    return f"nullif(trim(regexp_replace(nfc_normalize({column}), '{WHITE_SPACE_CLASS}+', ' ', 'g')), '')"
+
+
 def clean_text_jvm(col: Column | str) -> Column:
     """``clean_text`` without the NFC step, for matching keys where only
     white space and case differ. Runs wholly inside the JVM."""

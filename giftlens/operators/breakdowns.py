@@ -35,7 +35,8 @@ def sql_is_individual(column: str) -> str:
     return f"coalesce(lower(regexp_replace({column}, '{edges}', '', 'g')) = 'individual', false)"
 
 
-def _individual_ids(donors: DataFrame) -> DataFrame:
+def individual_ids(donors: DataFrame) -> DataFrame:
+    """Ids of the supporters on whose gifts Gift Aid can be claimed."""
     return supporters(donors).where(is_individual(F.col("donor_type"))).select("donor_id")
 
 
@@ -163,7 +164,7 @@ def gift_aid_by_month(donors: DataFrame, donations: DataFrame) -> DataFrame:
         .groupBy("donor_id", F.trunc("donation_date", "month").alias("month"))
         .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("gifts"))
     )
-    individuals = _individual_ids(donors).withColumn("_ind", F.lit(True))
+    individuals = individual_ids(donors).withColumn("_ind", F.lit(True))
     joined = per.join(individuals, "donor_id", "left")
     claimable = F.col("_ind").isNotNull()
     out = joined.groupBy("month").agg(
@@ -197,7 +198,7 @@ def gift_aid_claim_batch(donors: DataFrame, donations: DataFrame, as_of) -> Data
     """Gifts eligible for a Gift Aid claim (declared, above zero, dated up
     to ``as_of``, given by an individual supporter) with the reclaim value."""
     candidates = _claimable_candidates(donations).where(F.col("donation_date") <= as_date(as_of))
-    eligible = candidates.join(_individual_ids(donors), "donor_id", "left_semi")
+    eligible = candidates.join(individual_ids(donors), "donor_id", "left_semi")
     return eligible.select(
         "donation_id",
         "donor_id",

@@ -15,20 +15,13 @@ from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, St
 
 from giftlens.functions import rules
 from giftlens.functions.numeric import decimal_percent, sql_money_percent
-from giftlens.functions.text import match_key
+from giftlens.functions.text import clean_text, match_key, sql_clean
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import GIFTS_CTE, current_gifts
 
-# DuckDB spelling of the cleaning used to compare campaign names.
-SQL_MATCH_KEY = (
-    "lower(nullif(trim(regexp_replace(nfc_normalize({c}), "
-    "'[\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}"
-    "\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g')), ''))"
-)
-
-
 def sql_match_key(column: str) -> str:
-    return SQL_MATCH_KEY.format(c=column)
+    """DuckDB spelling of ``match_key``."""
+    return f"lower({sql_clean(column)})"
 
 
 def _runs_by_campaign_text(gifts: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -42,26 +35,41 @@ def _runs_by_campaign_text(gifts: DataFrame, campaigns: DataFrame) -> DataFrame:
             F.col("start_date"), F.col("campaign_id"), F.col("end_date")
         ).alias("run"),
     )
-    matched = keyed.join(F.broadcast(runs), "_key", "inner")
+    matched = keyed.join(runs, "_key", "inner")
     return matched.groupBy("campaign").agg(
         F.reverse(F.array_sort(F.collect_list("run"))).alias("_runs")
     )
 
 
-def gift_campaign_run(donations: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Each gift with the campaign run it belongs to: a run whose cleaned
-    name equals the gift's cleaned campaign and whose dates contain the
-    gift date (an open end never closes); the latest start wins, then the
-    largest id. NULL when none matches."""
-    gifts = current_gifts(donations).select("donation_id", "campaign", "donation_date")
-    runs = _runs_by_campaign_text(gifts, campaigns)
-    joined = gifts.join(runs, "campaign", "left")
+def with_campaign_run(gifts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """``gifts`` with ``campaign_id``, the run whose cleaned name equals the
+    gift's cleaned campaign and whose dates contain the gift date (an open end
+    never closes); the latest start wins, then the largest id. NULL when none
+    matches."""
     inside = F.filter(
         "_runs",
         lambda r: (r["start_date"] <= F.col("donation_date"))
         & (F.coalesce(r["end_date"], F.col("donation_date")) >= F.col("donation_date")),
     )
-    return joined.select("donation_id", "campaign", F.get(inside, 0)["campaign_id"].alias("campaign_id"))
+    joined = gifts.join(_runs_by_campaign_text(gifts, campaigns), "campaign", "left")
+    return joined.withColumn("campaign_id", F.get(inside, 0)["campaign_id"]).drop("_runs")
+
+
+def with_campaign_names(df: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """``df`` with ``campaign`` cleaned, and spelled as in the campaign table
+    where a campaign has that name ignoring case."""
+    spelled = campaigns.groupBy(F.lower("campaign_name").alias("_name_key")).agg(
+        F.min("campaign_name").alias("_spelling")
+    )
+    cleaned = df.withColumn("campaign", clean_text("campaign"))
+    named = cleaned.join(spelled, F.lower(cleaned["campaign"]) == spelled["_name_key"], "left")
+    return named.withColumn("campaign", F.coalesce("_spelling", "campaign")).drop("_name_key", "_spelling")
+
+
+def gift_campaign_run(donations: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each current gift with the campaign run it belongs to."""
+    gifts = current_gifts(donations).select("donation_id", "campaign", "donation_date")
+    return with_campaign_run(gifts, campaigns).select("donation_id", "campaign", "campaign_id")
 
 
 GIFT_CAMPAIGN_RUN_CTE = f"""
@@ -83,16 +91,7 @@ def campaign_run_performance(donations: DataFrame, campaigns: DataFrame) -> Data
     """Per campaign run: gifts attributed to it by name and dates, their
     gross and Gift Aid value, against its target with a status."""
     gifts = current_gifts(donations).select("donation_id", "campaign", "donation_date", "amount", "gift_aid")
-    runs = _runs_by_campaign_text(gifts, campaigns)
-    joined = gifts.join(runs, "campaign", "inner")
-    inside = F.filter(
-        "_runs",
-        lambda r: (r["start_date"] <= F.col("donation_date"))
-        & (F.coalesce(r["end_date"], F.col("donation_date")) >= F.col("donation_date")),
-    )
-    attributed = joined.withColumn("campaign_id", F.get(inside, 0)["campaign_id"]).where(
-        F.col("campaign_id").isNotNull()
-    )
+    attributed = with_campaign_run(gifts, campaigns).where(F.col("campaign_id").isNotNull())
     per_run = attributed.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("gifts"),
         F.coalesce(F.sum("amount"), F.lit(0)).alias("gross"),

@@ -38,11 +38,6 @@ def current_gifts(donations: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows as given with exact repeats collapsed."""
-    return df.distinct()
-
-
 # The same derivations in DuckDB SQL, as common table expressions that the
 # reference SQL of each operator starts from.
 GIFTS_CTE = """gifts AS (

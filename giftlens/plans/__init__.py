@@ -14,3 +14,5 @@ REPORT_DATE = dt.date(2026, 12, 31)
 LOAD_DATE = dt.date(2027, 1, 7)
 # Year compared with the one before it in giving-change reports.
 REPORT_YEAR = 2026
+# Date of the latest monthly Gift Aid claim.
+LAST_CLAIM = dt.date(2027, 1, 1)

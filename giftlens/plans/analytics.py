@@ -12,6 +12,7 @@ from giftlens.operators import donors as don
 from giftlens.operators import giving as giv
 from giftlens.operators import income as inc
 from giftlens.operators import modelling as mod
+from giftlens.operators import outreach as out
 from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
 from giftlens.plans import REPORT_DATE, REPORT_YEAR
@@ -296,3 +297,7 @@ def monthly_income_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DAT
 
 def income_forecast_backtest(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     return mod.income_forecast_backtest(read_donations(spark, data_dir), as_of)
+
+
+def recruitment_value(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return out.recruitment_value(read_donations(spark, data_dir), read_campaigns(spark, data_dir), as_of)

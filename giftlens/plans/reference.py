@@ -15,9 +15,12 @@ from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
 from giftlens.operators.gifts import with_params
 from giftlens.operators import changes as chg
+from giftlens.operators import claims as clm
+from giftlens.operators import facts as fct
+from giftlens.operators import outreach as out
 from giftlens.operators import records as rec
 from giftlens.operators.gifts import GIFTS_CTE
-from giftlens.plans import LOAD_DATE, REPORT_DATE, REPORT_YEAR
+from giftlens.plans import LAST_CLAIM, LOAD_DATE, REPORT_DATE, REPORT_YEAR
 from giftlens.sources import loaders
 from giftlens.streaming import gift_streams as gs
 
@@ -90,6 +93,11 @@ def reference_sql() -> dict[str, str]:
             "donor_history_versions": chg.DONOR_HISTORY_VERSIONS_SQL,
             "gdpr_erasure": chg.GDPR_ERASURE_SQL,
             "merge_duplicate_donors": rec.MERGE_DUPLICATE_DONORS_SQL,
+            "gift_aid_claim_ledger": with_params(clm.GIFT_AID_CLAIM_LEDGER_SQL, last_claim=LAST_CLAIM.isoformat()),
+            "gift_fact_table": fct.GIFT_FACT_TABLE_SQL,
+            "month_end_snapshots": with_params(fct.MONTH_END_SNAPSHOTS_SQL, as_of=as_of),
+            "outreach_list": with_params(out.OUTREACH_LIST_SQL, as_of=as_of),
+            "recruitment_value": with_params(out.RECRUITMENT_VALUE_SQL, as_of=as_of),
             "refund_matching": rec.REFUND_MATCHING_SQL,
             "gift_stream_load": f"WITH {GIFTS_CTE} SELECT * FROM gifts",
             "stream_campaign_totals": gs.STREAM_CAMPAIGN_TOTALS_SQL,

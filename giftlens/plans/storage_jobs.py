@@ -9,9 +9,9 @@ registered as a query, the query form returns the stored result read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +19,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from giftlens.operators import campaigns as camp
 from giftlens.operators import changes as chg
+from giftlens.operators import claims as clm
+from giftlens.operators import facts as fct
 from giftlens.operators import giving as giv
 from giftlens.operators import income as inc
+from giftlens.operators import outreach as out
 from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
 from giftlens.operators import breakdowns as brk
 from giftlens.operators import records as rec
 from giftlens.operators.gifts import current_gifts
 from giftlens.operators.scale import checkpoint_dir
-from giftlens.plans import LOAD_DATE, REPORT_DATE
+from giftlens.plans import LAST_CLAIM, LOAD_DATE, REPORT_DATE
 from giftlens.sources import loaders
 from giftlens.sources import store
 from giftlens.sources.tables import read_campaigns, read_donations, read_donor_updates, read_donors
@@ -43,13 +46,9 @@ def default_output(spark: SparkSession, job: str) -> str:
 
 
 def _publish_load(load: loaders.Load, out_dir: str, name: str) -> dict:
-    checkpoint_dir(load.table.sparkSession)
-    table = load.table.checkpoint()
-    run = store.publish(table, out_dir, name)
-    store.publish(load.quarantine, out_dir, f"{name}_quarantine", run_id=run)
-    counts = load.counts.collect()[0].asDict()
-    store.publish(load.counts, out_dir, f"{name}_load_counts", run_id=run)
-    return counts
+    tables = {name: load.table, f"{name}_quarantine": load.quarantine, f"{name}_load_counts": load.counts}
+    store.publish_all(tables, out_dir)
+    return store.read_latest(load.table.sparkSession, out_dir, f"{name}_load_counts").first().asDict()
 
 
 def run_load_donors(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -68,11 +67,9 @@ def run_load_donations(spark: SparkSession, data_dir: str, out_dir: str, as_of=L
     ).checkpoint()
     table = classified.where(F.col("reject_rule").isNull()).select(*loaders.GIFT_COLUMNS)
     quarantine = classified.where(F.col("reject_rule").isNotNull()).withColumnRenamed("reject_rule", "rule")
-    run = store.publish(table, out_dir, "donations")
-    store.publish(quarantine, out_dir, "donations_quarantine", run_id=run)
-    counts = loaders.gift_load_counts(donations, classified)
-    store.publish(counts, out_dir, "donations_load_counts", run_id=run)
-    return counts.collect()[0].asDict()
+    return _publish_load(
+        loaders.Load(table, quarantine, loaders.gift_load_counts(donations, classified)), out_dir, "donations"
+    )
 
 
 def run_load_campaigns(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -124,19 +121,13 @@ def run_nightly_reports(spark: SparkSession, data_dir: str, out_dir: str, as_of=
     each replacing the previous run's table whole. Returns one row per
     report with the rows read back from storage.
 
-    The reports are independent, so they are submitted from a thread pool:
-    Spark schedules their jobs side by side, and the small final stages of
-    one report run while another still scans the exports."""
+    The reports are independent, so Spark runs their jobs side by side, and
+    readers see the new reports all at once."""
     tables = report_tables(spark, data_dir, as_of)
-
-    def publish_and_count(item: tuple[str, DataFrame]) -> tuple[str, int]:
-        name, table = item
-        store.publish(table, out_dir, name)
-        return name, store.read_latest(spark, out_dir, name).count()
-
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        counts = list(pool.map(publish_and_count, tables.items()))
-    return spark.createDataFrame(counts, REPORT_ROWS_SCHEMA)
+    run = store.publish_all(tables, out_dir)
+    return spark.createDataFrame(
+        [(name, spark.read.parquet(store.run_dir(out_dir, name, run)).count()) for name in tables], REPORT_ROWS_SCHEMA
+    )
 
 
 def nightly_reports(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -201,15 +192,15 @@ def gdpr_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_gdpr_erasure(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Publish the supporter and gift tables with erased supporters removed
-    and their gifts detached, and the audit rows, as one run."""
+    and their gifts detached, and the audit rows, in one commit. Folders of
+    earlier runs still hold the erased records: remove them by the storage's
+    own retention rules."""
     donors, donations, updates = (
         read_donors(spark, data_dir), read_donations(spark, data_dir), read_donor_updates(spark, data_dir)
     )
     kept, detached = chg.apply_erasure(donors, donations, updates)
-    run = store.publish(kept, out_dir, "donors")
-    store.publish(detached, out_dir, "donations", run_id=run)
-    store.publish(chg.gdpr_erasure(donors, donations, updates), out_dir, "erasure_audit", run_id=run)
-    return run
+    audit = chg.gdpr_erasure(donors, donations, updates)
+    return store.publish_all({"donors": kept, "donations": detached, "erasure_audit": audit}, out_dir)
 
 
 # --------------------------------------------------- record maintenance, exports
@@ -222,10 +213,9 @@ def merge_duplicate_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_merge_duplicate_donors(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Publish the re-pointed gift table and the merged-to-survivor map."""
     donors = read_donors(spark, data_dir)
-    run = store.publish(rec.merge_duplicate_donors(donors, read_donations(spark, data_dir)), out_dir, "gifts_merged")
+    gifts = rec.merge_duplicate_donors(donors, read_donations(spark, data_dir))
     mapping = rec.survivor_map(donors).where(F.col("donor_id") != F.col("survivor"))
-    store.publish(mapping, out_dir, "merged_donor_map", run_id=run)
-    return run
+    return store.publish_all({"gifts_merged": gifts, "merged_donor_map": mapping}, out_dir)
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,3 +250,61 @@ def donor_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gift_aid_claim_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, run_gift_aid_claim_batch, "gift_aid_claims")
+
+
+# ----------------------------------------------------- claims, facts, outreach
+
+
+def run_gift_aid_claim_ledger(spark: SparkSession, data_dir: str, out_dir: str, last_claim=LAST_CLAIM) -> DataFrame:
+    """Add the claims made since the last run, up to ``last_claim``, to the
+    stored ledger and return all of it. The date claimed up to is stored with
+    each run, so making the same claim again adds nothing."""
+    name = "gift_aid_ledger"
+    last = store.latest_commit(spark, out_dir, name)
+    if last is None or last["high_water"].date() < last_claim:
+        ledger = clm.gift_aid_claim_ledger(read_donors(spark, data_dir), read_donations(spark, data_dir), last_claim)
+        if last is not None:
+            ledger = ledger.where(F.col("claim_date") > F.lit(last["high_water"].date()))
+        store.publish(ledger, out_dir, name, high_water=dt.datetime.combine(last_claim, dt.time()))
+    return store.read_all(spark, out_dir, name)
+
+
+def gift_aid_claim_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_gift_aid_claim_ledger(spark, data_dir, default_output(spark, "claims"))
+
+
+def run_gift_fact_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    facts = fct.gift_fact_table(
+        read_donors(spark, data_dir),
+        read_donations(spark, data_dir),
+        read_donor_updates(spark, data_dir),
+        read_campaigns(spark, data_dir),
+    )
+    return store.publish(facts, out_dir, "gift_facts")
+
+
+def gift_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, run_gift_fact_table, "gift_facts")
+
+
+def run_month_end_snapshots(spark: SparkSession, data_dir: str, out_dir: str, as_of=REPORT_DATE) -> str:
+    snapshots = fct.month_end_snapshots(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+    return store.publish(snapshots, out_dir, "month_end_snapshots")
+
+
+def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, run_month_end_snapshots, "month_end_snapshots")
+
+
+def run_outreach_list(spark: SparkSession, data_dir: str, out_dir: str, as_of=REPORT_DATE) -> str:
+    """Store every supporter's decision, and the list of those to contact."""
+    checkpoint_dir(spark)
+    decisions = out.outreach_list(
+        read_donors(spark, data_dir), read_donor_updates(spark, data_dir), read_donations(spark, data_dir), as_of
+    ).checkpoint()
+    contacts = decisions.where(F.col("decision") == out.CONTACT)
+    return store.publish_all({"outreach_decisions": decisions, "contact_list": contacts}, out_dir)
+
+
+def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, run_outreach_list, "outreach_decisions")

@@ -2,7 +2,7 @@
 
 Each loader returns a ``Load``: the clean table, the quarantine (the key,
 the rule broken and, for gifts, the rejected row) and one row of load
-counts. All three are lazy DataFrames; ``giftlens.plans.loading`` writes
+counts. All three are lazy DataFrames; ``giftlens.plans.storage_jobs`` writes
 them.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from giftlens.functions.text import ACQUISITION_CHANNELS, DONOR_TYPES, canonical_choice, clean_text
+from giftlens.functions.text import ACQUISITION_CHANNELS, DONOR_TYPES, canonical_choice, clean_text, sql_clean
+from giftlens.operators.campaign_runs import with_campaign_names
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import current_gifts
 
@@ -112,16 +113,8 @@ def classify_gifts(donations: DataFrame, donors: DataFrame, campaigns: DataFrame
         .when(F.col("donation_date").isNull(), F.lit("missing_date"))
         .when(F.col("donation_date") > as_date(as_of), F.lit("future_date"))
     )
-    spelled = campaigns.groupBy(F.lower("campaign_name").alias("_name_key")).agg(
-        F.min("campaign_name").alias("_spelling")
-    )
-    cleaned = checked.withColumns(
-        {"campaign": clean_text("campaign"), "fund_type": clean_text("fund_type"), "reject_rule": rule}
-    )
-    named = cleaned.join(F.broadcast(spelled), F.lower(cleaned["campaign"]) == spelled["_name_key"], "left")
-    return named.withColumn("campaign", F.coalesce(F.col("_spelling"), F.col("campaign"))).select(
-        *GIFT_COLUMNS, "reject_rule"
-    )
+    cleaned = checked.withColumns({"fund_type": clean_text("fund_type"), "reject_rule": rule})
+    return with_campaign_names(cleaned, campaigns).select(*GIFT_COLUMNS, "reject_rule")
 
 
 def load_donations(donations: DataFrame, donors: DataFrame, campaigns: DataFrame, as_of) -> Load:
@@ -182,20 +175,8 @@ def load_campaigns(campaigns: DataFrame) -> Load:
     return Load(table, flagged, counts)
 
 
-# DuckDB spelling of ``clean_text`` for the reference SQL.
-SQL_CLEAN = (
-    "nullif(trim(regexp_replace(nfc_normalize({c}), "
-    "'[\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}"
-    "\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g')), '')"
-)
-
-
-def _sql_clean(column: str) -> str:
-    return SQL_CLEAN.format(c=column)
-
-
 def _sql_canonical(column: str, choices: list[str]) -> str:
-    key = f"lower(regexp_replace({_sql_clean(column)}, ' ?/ ?', '/', 'g'))"
+    key = f"lower(regexp_replace({sql_clean(column)}, ' ?/ ?', '/', 'g'))"
     arms = " ".join(f"WHEN '{c.lower()}' THEN '{c}'" for c in choices)
     return f"CASE {key} {arms} END"
 
@@ -203,13 +184,13 @@ def _sql_canonical(column: str, choices: list[str]) -> str:
 LOAD_DONORS_SQL = f"""
 SELECT donor_id, {_sql_canonical("donor_type", DONOR_TYPES)} AS donor_type,
        {_sql_canonical("acquisition_channel", ACQUISITION_CHANNELS)} AS acquisition_channel,
-       {_sql_clean("region")} AS region, first_gift_date, is_active
+       {sql_clean("region")} AS region, first_gift_date, is_active
 FROM (SELECT DISTINCT * FROM donors)
 """
 
 LOAD_CAMPAIGNS_SQL = f"""
-SELECT campaign_id, {_sql_clean("campaign_name")} AS campaign_name, start_date, end_date, target_amount,
-       {_sql_clean("channel")} AS channel
+SELECT campaign_id, {sql_clean("campaign_name")} AS campaign_name, start_date, end_date, target_amount,
+       {sql_clean("channel")} AS channel
 FROM (SELECT DISTINCT * FROM campaigns)
 """
 
@@ -224,9 +205,9 @@ ok AS (SELECT * FROM gifts g
        WHERE donor_id IS NOT NULL AND donor_id IN (SELECT donor_id FROM donors) AND amount IS NOT NULL
          AND amount >= 0 AND donation_date IS NOT NULL AND donation_date <= DATE '$as_of')
 SELECT donation_id, donor_id, amount, donation_date,
-       coalesce(n.spelling, {_sql_clean("campaign")}) AS campaign, {_sql_clean("fund_type")} AS fund_type,
+       coalesce(n.spelling, {sql_clean("campaign")}) AS campaign, {sql_clean("fund_type")} AS fund_type,
        gift_aid, recorded_at
-FROM ok LEFT JOIN names n ON n.k = lower({_sql_clean("campaign")})
+FROM ok LEFT JOIN names n ON n.k = lower({sql_clean("campaign")})
 """
 
 

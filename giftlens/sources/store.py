@@ -1,24 +1,28 @@
 """Versioned tables on plain files: replace a table whole, never half-written.
 
-A table ``<base>/<name>`` holds one folder per run under ``runs/`` and a
-commit log under ``commits/`` (one JSON row per committed run). A run first
-writes its folder completely, then appends its commit row; readers take the
-latest committed run. A run stopped midway leaves an uncommitted folder that
-no reader sees, and starting again writes a fresh one, so nothing is ever
-deleted or overwritten in place.
+A table ``<base>/<name>`` holds one folder per run under ``runs/``. The tables
+of a base share the log ``<base>/commit-log``, with one JSON row per table and
+committed run. A run first writes the folders of all its tables completely,
+then one file with their commit rows, so they change together or not at all;
+readers take the latest committed run. A run stopped midway leaves uncommitted
+folders that no reader sees, and starting again writes fresh ones, so nothing
+is ever deleted or overwritten in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 COMMIT_SCHEMA = StructType(
     [
+        StructField("table", StringType()),
         StructField("run_id", StringType()),
         StructField("rows", LongType()),
         StructField("high_water", TimestampNTZType()),
@@ -44,27 +48,21 @@ def run_dir(base: str, name: str, run_id: str) -> str:
     return f"{table_dir(base, name)}/runs/{run_id}"
 
 
-def commits_dir(base: str, name: str) -> str:
-    return f"{table_dir(base, name)}/commits"
+def log_dir(base: str) -> str:
+    return f"{base.rstrip('/')}/commit-log"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def commits(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The commit rows of table ``name``, or None if its base has no log yet."""
+    reader = spark.read.schema(COMMIT_SCHEMA).options(recursiveFileLookup=True, **MARKS)
     try:
-        spark.read.schema(COMMIT_SCHEMA).json(path).limit(1).collect()
-        return True
-    except Exception as err:  # a missing folder raises an analysis error
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
+        return reader.json(log_dir(base)).where(F.col("table") == name)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
 
 
-def commits(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    path = commits_dir(base, name)
-    if not _exists(spark, path):
-        return None
-    return spark.read.schema(COMMIT_SCHEMA).options(**MARKS).json(path)
-
-
 def latest_commit(spark: SparkSession, base: str, name: str):
     """The latest committed run's commit row, or None. Reads the commit log,
     one small row per run."""
@@ -75,34 +73,48 @@ def latest_commit(spark: SparkSession, base: str, name: str):
     return rows[0] if rows else None
 
 
-def publish(
-    df: DataFrame,
-    base: str,
-    name: str,
-    run_id: str | None = None,
-    high_water=None,
-    note: str | None = None,
-    partition_by: list[str] | None = None,
+def publish_all(
+    tables: dict[str, DataFrame], base: str, run_id: str | None = None, high_water=None, note: str | None = None
 ) -> str:
-    """Write ``df`` as a new run of table ``name`` and commit it. Returns the
-    run id. The commit row records the rows written, read back from the
-    run's folder, and an optional high-water mark."""
-    spark = df.sparkSession
+    """Write each of ``tables`` as a new run and commit them together. Returns
+    the run id. The tables are written side by side; a commit row records the
+    rows written, read back from the run's folder, and an optional high-water
+    mark."""
     run_id = run_id or new_run_id()
-    path = run_dir(base, name, run_id)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    rows = spark.read.parquet(path).count()
-    commit = spark.createDataFrame([(run_id, rows, high_water, note)], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").options(**MARKS).json(commits_dir(base, name))
+    spark = next(iter(tables.values())).sparkSession
+
+    def write(item: tuple[str, DataFrame]) -> tuple:
+        name, table = item
+        path = run_dir(base, name, run_id)
+        table.write.mode("errorifexists").parquet(path)
+        return name, run_id, spark.read.parquet(path).count(), high_water, note
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        rows = list(pool.map(write, tables.items()))
+    # A folder for each commit keeps concurrent runs out of each other's way; one file makes it atomic.
+    commit = spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+    commit.write.options(**MARKS).json(f"{log_dir(base)}/{run_id}-{uuid.uuid4().hex[:8]}")
     return run_id
 
 
+def publish(
+    df: DataFrame, base: str, name: str, run_id: str | None = None, high_water=None, note: str | None = None
+) -> str:
+    """Write ``df`` as a new run of table ``name`` and commit it."""
+    return publish_all({name: df}, base, run_id, high_water, note)
+
+
 def read_latest(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     """The latest committed run of table ``name``, or None if there is none."""
     last = latest_commit(spark, base, name)
     if last is None:
         return None
     return spark.read.parquet(run_dir(base, name, last["run_id"]))
+
+
+def read_all(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The rows of all committed runs of table ``name``, for tables that only
+    grow, or None if there is none."""
+    log = commits(spark, base, name)
+    runs = [] if log is None else [row["run_id"] for row in log.select("run_id").distinct().collect()]
+    return spark.read.parquet(*[run_dir(base, name, run) for run in runs]) if runs else None
