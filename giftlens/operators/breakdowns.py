@@ -16,7 +16,7 @@ from giftlens.functions import rules
 from giftlens.functions.text import WHITE_SPACE_CLASS, clean_text
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, supporters
-from giftlens.operators.scale import attach_row
+from giftlens.operators.scale import attach_row, checkpoint_dir
 
 
 def is_individual(donor_type: Column) -> Column:
@@ -329,7 +329,9 @@ FROM x GROUP BY month HAVING count(*) FILTER (WHERE nxt IS NULL) > 0
 def gift_resend_audit(donations: DataFrame) -> DataFrame:
     """Per load day: rows loaded, exact repeats, corrections (re-issued
     gifts) and gifts loaded for the first time."""
-    distinct = donations.groupBy(*donations.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Copies have the same gift id too, so one shuffle by it serves the grouping and the window.
+    by_gift = donations.repartition("donation_id")
+    distinct = by_gift.groupBy(*donations.columns).agg(F.count(F.lit(1)).alias("_copies"))
     first_load = F.min("recorded_at").over(Window.partitionBy("donation_id"))
     tagged = distinct.withColumn("_first", F.col("recorded_at") == first_load)
     return tagged.groupBy(F.to_date("recorded_at").alias("load_date")).agg(
@@ -419,11 +421,14 @@ HEAVY_HITTER_SHARE = 0.005
 def heavy_hitter_donors(donations: DataFrame, min_share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Supporter id values (NULL is one) holding at least ``min_share`` of
     all gifts, such as pooled cash-collection records: gifts, share, gross."""
-    gifts = current_gifts(donations)
-    per_id = gifts.groupBy("donor_id").agg(
-        F.count(F.lit(1)).alias("gifts"), F.coalesce(F.sum("amount"), F.lit(0)).alias("gross")
+    checkpoint_dir(donations.sparkSession)
+    per_id = (
+        current_gifts(donations)
+        .groupBy("donor_id")
+        .agg(F.count(F.lit(1)).alias("gifts"), F.coalesce(F.sum("amount"), F.lit(0)).alias("gross"))
+        .checkpoint()
     )
-    total = gifts.agg(F.count(F.lit(1)).alias("_all"))
+    total = per_id.agg(F.sum("gifts").alias("_all"))
     shared = attach_row(per_id, total).withColumn("share", F.col("gifts") / F.col("_all"))
     return shared.where(F.col("share") >= min_share).select(
         "donor_id",

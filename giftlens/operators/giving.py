@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 from giftlens.functions import rules
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, supporters
-from giftlens.operators.scale import attach_row, with_global_position
+from giftlens.operators.scale import attach_row, checkpoint_dir, with_global_position
 
 
 def _dated(donations: DataFrame) -> DataFrame:
@@ -217,11 +217,14 @@ def donor_status_transitions(donors: DataFrame, donations: DataFrame) -> DataFra
     the next: per year and (status at the previous year end, status at this
     year end), the number of supporters."""
     people = supporters(donors).select("donor_id")
+    # Three steps below use these rows, one per supporter and year, so they are computed once.
+    checkpoint_dir(donations.sparkSession)
     latest_in_year = (
         _dated(donations)
-        .join(people, "donor_id", "left_semi")
         .groupBy("donor_id", F.year("donation_date").alias("year"))
         .agg(F.max("donation_date").alias("latest"))
+        .join(people, "donor_id", "left_semi")
+        .checkpoint()
     )
     span = latest_in_year.agg(F.min("year").alias("_first"), F.max("year").alias("_last"))
     first_year = latest_in_year.groupBy("donor_id").agg(F.min("year").alias("_start"))
@@ -437,26 +440,48 @@ def active_donor_trend(donations: DataFrame) -> DataFrame:
     """Per month from the first to the last gift month (empty months
     included): supporter ids giving in the trailing twelve months, new in
     the month, and giving in the month."""
-    months = _dated(donations).select("donor_id", F.trunc("donation_date", "month").alias("gm")).distinct()
-    # Each giving month counts towards itself and the eleven months after it.
-    spread = months.select(
-        "donor_id", F.explode(F.sequence(F.col("gm"), F.add_months("gm", 11), F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    trailing = spread.groupBy("month").agg(F.count_distinct("donor_id").alias("active_12m"))
-    gave = months.groupBy(F.col("gm").alias("month")).agg(F.count(F.lit(1)).alias("gave_in_month"))
-    new = (
-        months.groupBy("donor_id").agg(F.min("gm").alias("month")).groupBy("month")
-        .agg(F.count(F.lit(1)).alias("new_in_month"))
-    )
-    # One row per calendar month between the first and last gift month.
-    bounds = gave.agg(F.min("month").alias("_a"), F.max("month").alias("_b"))
-    grid = bounds.select(F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    out = grid.join(trailing, "month", "left").join(new, "month", "left").join(gave, "month", "left")
-    return out.select(
-        "month",
-        F.coalesce("active_12m", F.lit(0)).cast(LongType()).alias("active_12m"),
-        F.coalesce("new_in_month", F.lit(0)).cast(LongType()).alias("new_in_month"),
-        F.coalesce("gave_in_month", F.lit(0)).cast(LongType()).alias("gave_in_month"),
+    months = _dated(donations).select("donor_id", F.trunc("donation_date", "month").alias("month")).distinct()
+    by_donor = Window.partitionBy("donor_id").orderBy("month")
+    a_year_on = F.add_months("month", 12)
+    # A giving month keeps a supporter active until a year on. Only the ends of unbroken spells are
+    # counted: one more supporter where a spell starts, one fewer where it has run out.
+    starts = F.col("_before").isNull() | (F.add_months("_before", 12) <= F.col("month"))
+    ends = F.col("_after").isNull() | (F.col("_after") >= a_year_on)
+    changes = months.withColumns(
+        {"_before": F.lag("month").over(by_donor), "_after": F.lead("month").over(by_donor)}
+    ).select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("month"),
+                    starts.cast("int").alias("change"),
+                    F.col("_before").isNull().cast("int").alias("new"),
+                    F.lit(1).alias("gave"),
+                ),
+                F.struct(
+                    a_year_on.alias("month"),
+                    (-ends.cast("int")).alias("change"),
+                    F.lit(0).alias("new"),
+                    F.lit(0).alias("gave"),
+                ),
+            )
+        )
+    )
+    by_month = changes.groupBy("month").agg(*[F.sum(c).alias(c) for c in ["change", "new", "gave"]])
+    # One row per calendar month from here on, so a single task holds them all.
+    in_order = Window.partitionBy(F.lit(0)).orderBy("month")
+    last = F.max(F.when(F.col("gave") > 0, F.col("month"))).over(Window.partitionBy(F.lit(0)))
+    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.col("month"))
+    running = by_month.withColumns({"active": F.sum("change").over(in_order), "_last": last, "_until": until})
+    filled = running.where("month <= _last").withColumn(
+        "_at", F.explode(F.sequence("month", F.least("_until", "_last"), F.expr("INTERVAL 1 MONTH")))
+    )
+    own = F.col("_at") == F.col("month")
+    return filled.select(
+        F.col("_at").alias("month"),
+        F.col("active").cast(LongType()).alias("active_12m"),
+        F.when(own, F.col("new")).otherwise(F.lit(0)).cast(LongType()).alias("new_in_month"),
+        F.when(own, F.col("gave")).otherwise(F.lit(0)).cast(LongType()).alias("gave_in_month"),
     )
 
 
