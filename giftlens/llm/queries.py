@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens.llm.byte_repeats import repeated_bytes
+from giftlens.llm.lexical_search import best_matches
+from giftlens.llm.line_dedup import without_common_lines
 from giftlens.llm.mixing import mixed_sizes
 from giftlens.llm.packing import packed_sequences
 from giftlens.llm.quality import fit_quality_model, quality_verdicts
@@ -96,3 +98,34 @@ def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has under a unigram vocabulary."""
     return token_counts(read(spark, data_dir, "documents"), ranked_vocabulary())
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document that stay once lines shared by five documents are gone."""
+    kept = without_common_lines(read(spark, data_dir, "documents"), min_chars=40, min_documents=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_runs(found: DataFrame) -> DataFrame:
+    """Per text of ``without_repeated_phrases`` the run with the most repeats, and digests of all runs and of the text that stays."""
+
+    def more_repeats(a: Column, b: Column) -> Column:
+        left, right = a["length"] * b["period"], b["length"] * a["period"]
+        earlier = (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["period"] < b["period"]))
+        return F.when(left != right, F.when(left > right, -1).otherwise(1)).otherwise(F.when(earlier, -1).otherwise(1))
+
+    top = F.get(F.array_sort("runs", more_repeats), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"top.{c}").alias(c) for c in ("start", "length", "period")],
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return best_matches(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), top=20)

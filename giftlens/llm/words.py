@@ -1,4 +1,4 @@
-"""Words of UTF-8 texts: runs of anything but the six ASCII spaces."""
+"""Words of UTF-8 texts: unless said otherwise, runs of anything but the six ASCII spaces."""
 
 from __future__ import annotations
 
@@ -25,9 +25,10 @@ class Words(NamedTuple):
     at: np.ndarray
 
 
-def find_words(texts: pa.Array) -> Words:
+def find_words(texts: pa.Array, between: np.ndarray = SPACE) -> Words:
+    """The longest runs of bytes that are not in ``between``, which has an entry for each byte."""
     data, offsets = utf8(texts)
-    inside = ~SPACE[data]
+    inside = ~between[data]
     edge = np.zeros(data.size + 1, bool)
     edge[offsets] = True
     start = np.flatnonzero(inside & (np.concatenate([[True], ~inside[:-1]]) | edge[:-1]) if data.size else inside)
@@ -37,3 +38,19 @@ def find_words(texts: pa.Array) -> Words:
 
 def word_hashes(words: Words) -> np.ndarray:
     return Prefix(BYTES[words.data]).of(words.start, words.end)
+
+
+def joined(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's words where ``keep`` is true, joined by one space."""
+    kept = np.flatnonzero(keep)
+    change = np.zeros(words.data.size + 1, np.int8)
+    change[words.start[kept]] += 1
+    change[words.end[kept]] -= 1
+    inside = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
+    # A word that another one of its text follows keeps the byte after it.
+    text = np.searchsorted(words.at, kept, side="right")
+    gaps = words.end[kept[:-1][text[1:] == text[:-1]]]
+    data = words.data.copy()
+    data[gaps], inside[gaps] = 32, True
+    sizes = np.append(0, np.cumsum(inside, dtype=np.int64))[words.offsets]
+    return pa.LargeStringArray.from_buffers(words.offsets.size - 1, pa.py_buffer(sizes), pa.py_buffer(data[inside])).cast(pa.string())
