@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType
 
 from giftlens.functions import rules
-from giftlens.functions.text import WHITE_SPACE_CLASS, clean_text
+from giftlens.functions.text import WHITE_SPACE_CLASS
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, supporters
 from giftlens.operators.scale import attach_row, checkpoint_dir
+from giftlens.operators.texts import with_clean_texts
 
 
 def is_individual(donor_type: Column) -> Column:
@@ -386,7 +387,7 @@ WHERE s.first_gift_date IS NULL OR s.first_gift_date <> a.actual_first
 def consent_coverage_by_region(donors: DataFrame) -> DataFrame:
     """Per cleaned, lower-cased region (NULL is one): supporters with
     consent given, refused and missing, and the missing share."""
-    people = supporters(donors).withColumn("region_key", F.lower(clean_text("region")))
+    people = with_clean_texts(supporters(donors), "region", source=donors).withColumn("region_key", F.lower("region"))
     out = people.groupBy("region_key").agg(
         F.count(F.lit(1)).alias("supporters"),
         F.count_if(F.col("is_active")).alias("consent_true"),

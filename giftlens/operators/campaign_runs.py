@@ -15,9 +15,10 @@ from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, St
 
 from giftlens.functions import rules
 from giftlens.functions.numeric import decimal_percent, sql_money_percent
-from giftlens.functions.text import clean_text, match_key, sql_clean
+from giftlens.functions.text import match_key, sql_clean
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import GIFTS_CTE, current_gifts
+from giftlens.operators.texts import with_clean_texts
 
 def sql_match_key(column: str) -> str:
     """DuckDB spelling of ``match_key``."""
@@ -55,13 +56,13 @@ def with_campaign_run(gifts: DataFrame, campaigns: DataFrame) -> DataFrame:
     return joined.withColumn("campaign_id", F.get(inside, 0)["campaign_id"]).drop("_runs")
 
 
-def with_campaign_names(df: DataFrame, campaigns: DataFrame) -> DataFrame:
+def with_campaign_names(df: DataFrame, campaigns: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """``df`` with ``campaign`` cleaned, and spelled as in the campaign table
-    where a campaign has that name ignoring case."""
+    where a campaign has that name ignoring case. ``source``: see ``with_clean_texts``."""
     spelled = campaigns.groupBy(F.lower("campaign_name").alias("_name_key")).agg(
         F.min("campaign_name").alias("_spelling")
     )
-    cleaned = df.withColumn("campaign", clean_text("campaign"))
+    cleaned = with_clean_texts(df, "campaign", source=source)
     named = cleaned.join(spelled, F.lower(cleaned["campaign"]) == spelled["_name_key"], "left")
     return named.withColumn("campaign", F.coalesce("_spelling", "campaign")).drop("_name_key", "_spelling")
 

@@ -91,7 +91,7 @@ def recruitment_value(donations: DataFrame, campaigns: DataFrame, as_of) -> Data
         F.count_if(own).alias("givers"),
         F.sum(F.when(own, F.col("income"))).alias("income"),
     )
-    sums = with_campaign_names(by_text, campaigns).groupBy("campaign", "year_number").agg(
+    sums = with_campaign_names(by_text, campaigns, source=donations).groupBy("campaign", "year_number").agg(
         F.sum("recruits").cast(LongType()).alias("recruits"),
         F.sum("givers").cast(LongType()).alias("givers"),
         F.coalesce(F.sum("income"), F.lit(0)).cast(DecimalType(20, 2)).alias("income"),

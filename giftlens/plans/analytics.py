@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from giftlens.operators import breakdowns as brk
 from giftlens.operators import campaign_runs as runs
 from giftlens.operators import campaigns as camp
+from giftlens.operators import credit
 from giftlens.operators import donors as don
 from giftlens.operators import giving as giv
 from giftlens.operators import income as inc
+from giftlens.operators import lasting, levels, linkage
 from giftlens.operators import modelling as mod
 from giftlens.operators import outreach as out
 from giftlens.operators import quality as qual
@@ -301,3 +303,23 @@ def income_forecast_backtest(spark: SparkSession, data_dir: str, as_of=REPORT_DA
 
 def recruitment_value(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     return out.recruitment_value(read_donations(spark, data_dir), read_campaigns(spark, data_dir), as_of)
+
+
+def supporter_linkage(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
+    return linkage.supporter_linkage(read_donors(spark, data_dir), read_donations(spark, data_dir), min_probability)
+
+
+def campaign_credit(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return credit.campaign_credit(read_donations(spark, data_dir), read_campaigns(spark, data_dir), as_of)
+
+
+def future_giving(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return lasting.future_giving(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+
+
+def giving_survival(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return lasting.giving_survival(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+
+
+def income_level_shifts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return levels.income_level_shifts(read_donations(spark, data_dir), read_campaigns(spark, data_dir), as_of)

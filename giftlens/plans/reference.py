@@ -11,6 +11,7 @@ from giftlens.operators import campaigns as camp
 from giftlens.operators import donors as don
 from giftlens.operators import giving as giv
 from giftlens.operators import income as inc
+from giftlens.operators import lasting
 from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
 from giftlens.operators.gifts import with_params
@@ -81,6 +82,7 @@ def reference_sql() -> dict[str, str]:
         "gift_resend_audit": brk.GIFT_RESEND_AUDIT_SQL,
         "first_gift_mismatch": brk.FIRST_GIFT_MISMATCH_SQL,
         "consent_coverage_by_region": brk.CONSENT_COVERAGE_BY_REGION_SQL,
+        "giving_survival": with_params(lasting.GIVING_SURVIVAL_SQL, as_of=as_of),
         "heavy_hitter_donors": with_params(brk.HEAVY_HITTER_DONORS_SQL, min_share=brk.HEAVY_HITTER_SHARE),
     }
     sql.update(

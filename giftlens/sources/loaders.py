@@ -18,6 +18,7 @@ from giftlens.functions.text import ACQUISITION_CHANNELS, DONOR_TYPES, canonical
 from giftlens.operators.campaign_runs import with_campaign_names
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import current_gifts
+from giftlens.operators.texts import with_clean_texts
 
 # Longest region text the supporter table holds (characters).
 REGION_LIMIT = 30
@@ -46,12 +47,12 @@ def clean_donors(donors: DataFrame) -> DataFrame:
     """The supporter table with text conformed, before quarantine rules:
     one row per donor_id; donor type and channel mapped onto their
     canonical spellings (NULL when unmatched); region cleaned, case kept."""
-    people = donors.dropDuplicates(["donor_id"])
+    people = with_clean_texts(donors.dropDuplicates(["donor_id"]), "donor_type", "acquisition_channel", "region", source=donors)
     return people.select(
         "donor_id",
-        clean_text("donor_type").alias("_type"),
-        clean_text("acquisition_channel").alias("_channel"),
-        clean_text("region").alias("region"),
+        F.col("donor_type").alias("_type"),
+        F.col("acquisition_channel").alias("_channel"),
+        "region",
         "first_gift_date",
         "is_active",
     ).select(
@@ -113,8 +114,8 @@ def classify_gifts(donations: DataFrame, donors: DataFrame, campaigns: DataFrame
         .when(F.col("donation_date").isNull(), F.lit("missing_date"))
         .when(F.col("donation_date") > as_date(as_of), F.lit("future_date"))
     )
-    cleaned = checked.withColumns({"fund_type": clean_text("fund_type"), "reject_rule": rule})
-    return with_campaign_names(cleaned, campaigns).select(*GIFT_COLUMNS, "reject_rule")
+    cleaned = with_clean_texts(checked.withColumn("reject_rule", rule), "fund_type", source=donations)
+    return with_campaign_names(cleaned, campaigns, source=donations).select(*GIFT_COLUMNS, "reject_rule")
 
 
 def load_donations(donations: DataFrame, donors: DataFrame, campaigns: DataFrame, as_of) -> Load:
