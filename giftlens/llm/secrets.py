@@ -4,11 +4,13 @@ Everything is a DataFrame expression. A regular expression yields the matches
 of a text and the stretches between them, whose lengths give the positions.
 Strings that could be keys are judged by the Shannon entropy of a window that
 slides over them. Moving it by one character changes the counts of two, so the
-entropy is updated, not summed up anew.
+counts and the entropy are updated, not taken anew.
 """
 
 from __future__ import annotations
 
+import math
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +27,11 @@ KINDS = ["assign", "access", "hex"]
 
 
 class Alphabet(NamedTuple):
-    """Candidates of one character class, and the entropy (bits for each
-    character of a window) from which they count as random."""
+    """Candidates of one character class, what they must hold (``needs``), and the entropy (bits
+    for each character of a window) from which they count as random."""
 
     kind: str
+    characters: str
     candidate: str
     needs: str
     window: int
@@ -36,9 +39,11 @@ class Alphabet(NamedTuple):
 
 
 ALPHABETS = [
-    Alphabet("random_hex", r"(?<![0-9A-Za-z])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])", r"[0-9].*[A-Fa-f]|[A-Fa-f].*[0-9]", 24, 3.0),
-    Alphabet("random_base64", r"[A-Za-z0-9+/_-]{24,}={0,2}", r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 24, 3.9),
+    Alphabet("random_hex", string.hexdigits, r"(?<![0-9A-Za-z])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])", r"^(?=.*[0-9])(?=.*[A-Fa-f])", 24, 3.0),
+    Alphabet("random_base64", f"{string.ascii_letters}{string.digits}+/_-=", r"[A-Za-z0-9+/_-]{24,}={0,2}", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 24, 3.9),
 ]
+# The scale of entropy sums kept in whole numbers.
+UNIT = 2.0**32
 # Strings that look random but aren't secret: identifiers, placeholders and runs of the alphabet.
 ALLOWED = [
     r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
@@ -74,31 +79,41 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(F.rlike(text, F.lit(pattern)), spans).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
 
 
-def highest_entropy(word: Column, window: int) -> Column:
-    """The highest entropy of a window of ``window`` characters of ``word``.
+def highest_entropy(word: Column, window: int, characters: str) -> Column:
+    """The highest entropy of a window of ``window`` characters of ``word``, which has no others than ``characters``.
 
     It is log2(w) - sum(c log2 c) / w over the counts c of the window's
-    characters; the sum is carried along.
+    characters. The counts and the sum are carried along: a step takes one character
+    out of them and puts one in, however long the word is.
     """
+    # c log2 c for each count, in whole numbers, so that long sums stay exact.
+    terms = F.array(*[F.lit(round(c * math.log2(c) * UNIT) if c else 0) for c in range(window + 1)])
+    places = F.transform(F.split(word, ""), lambda c: F.instr(F.lit(characters), c))
+    left = F.slice(F.concat(F.array_repeat(F.lit(0), window), places), F.lit(1), F.size(places))
+    steps = F.zip_with(places, left, lambda new, old: F.struct(new.alias("new"), old.alias("old")))
+
+    def move(so_far: Column, step: Column) -> Column:
+        new, old, counts = step["new"], step["old"], so_far["counts"]
+        gone, come = F.get(counts, old), F.get(counts, new)
+        change = F.get(terms, gone - 1) - F.get(terms, gone) + F.get(terms, come + 1) - F.get(terms, come)
+        # Until the window is full nothing leaves it; its place 0 stands for that.
+        first = F.get(terms, come + 1) - F.get(terms, come)
+        total = so_far["sum"] + F.when(new == old, 0).when(old == 0, first).otherwise(change)
+        moved = F.transform(counts, lambda c, i: F.when(i == new, c + 1).when(i == old, c - 1).otherwise(c))
+        return F.struct(
+            (so_far["at"] + 1).alias("at"),
+            F.when(new == old, counts).otherwise(moved).alias("counts"),
+            total.alias("sum"),
+            F.when(so_far["at"] + 1 >= window, F.least(so_far["least"], total)).otherwise(so_far["least"]).alias("least"),
+        )
 
-    def term(count: Column) -> Column:
-        return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
-
-    def count(inside: Column, char: Column) -> Column:
-        return F.length(inside) - F.length(F.replace(inside, char, F.lit("")))
-
-    def move(so_far: Column, at: Column) -> Column:
-        old = F.when(at > window, F.substring(word, at - window, F.lit(1))).otherwise(F.lit(""))
-        inside = F.substring(word, F.greatest(at - window, F.lit(1)), F.least(at - 1, F.lit(window)))
-        kept = F.when(at > window, F.substring(word, at - window + 1, F.lit(window - 1))).otherwise(inside)
-        new = F.substring(word, at, F.lit(1))
-        gone = F.when(at > window, term(count(inside, old) - 1) - term(count(inside, old))).otherwise(F.lit(0.0))
-        total = so_far["sum"] + gone + term(count(kept, new) + 1) - term(count(kept, new))
-        least = F.when(at >= window, F.least(so_far["least"], total)).otherwise(so_far["least"])
-        return F.struct(total.alias("sum"), least.alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, move, lambda end: F.log2(F.lit(window)) - end["least"] / window)
+    start = F.struct(
+        F.lit(0).alias("at"),
+        F.array_repeat(F.lit(0), len(characters) + 1).alias("counts"),
+        F.lit(0).cast("long").alias("sum"),
+        F.lit(2**62).alias("least"),
+    )
+    return F.aggregate(steps, start, move, lambda end: F.log2(F.lit(window)) - end["least"] / UNIT / window)
 
 
 def secret_spans(text: Column) -> Column:
@@ -116,7 +131,7 @@ def secret_spans(text: Column) -> Column:
     def looks_random(a: Alphabet):
         allowed = "|".join(f"(?:{p})" for p in ALLOWED)
         return lambda x: (
-            F.rlike(x["match"], F.lit(a.needs)) & ~F.rlike(x["match"], F.lit(allowed)) & (highest_entropy(x["match"], a.window) >= a.entropy)
+            F.rlike(x["match"], F.lit(a.needs)) & ~F.rlike(x["match"], F.lit(allowed)) & (highest_entropy(x["match"], a.window, a.characters) >= a.entropy)
         )
 
     random = [F.filter(matches(text, a.candidate), looks_random(a)) for a in ALPHABETS]
