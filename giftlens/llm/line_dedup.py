@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftlens.llm.batches import NO_ID, id_of, whole_text
+from giftlens.llm.batches import NO_ID, id_of, stored, whole_text
 
 SPACES = " \t\n\x0b\f\r"
 
@@ -33,7 +33,7 @@ def without_common_lines(documents: DataFrame, min_chars: int = 40, min_document
 
     NULL texts count as empty, which is one empty line. A NULL id comes before
     all others. Rows that share an id are one document when documents are
-    counted. Other columns are ignored.
+    counted. Other columns are ignored. Runs a Spark job when called.
     """
     texts = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
@@ -48,7 +48,8 @@ def without_common_lines(documents: DataFrame, min_chars: int = 40, min_document
 
     # A line that every document has is counted by its documents first, in many tasks.
     common = keys.select("h1", "h2", "doc").distinct().groupBy("h1", "h2").agg(F.count("*").alias("n"), F.max("doc").alias("keeper"))
-    common = common.where(F.col("n") >= min_documents).drop("n")
+    # Stored, so that Spark sees its size, and can split the rows of a line that is everywhere when they are joined.
+    common = stored(common.where(F.col("n") >= min_documents).drop("n"))
     dropped = keys.join(common, ["h1", "h2"]).where("doc < keeper").groupBy("doc", "tag").agg(F.collect_list("at").alias("dropped"))
 
     n_lines = F.size("lines")
