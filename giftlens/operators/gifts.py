@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from giftlens.operators.scale import stored
+
 
 def supporters(donors: DataFrame) -> DataFrame:
     """One row per donor_id (rows sharing an id are identical copies)."""
@@ -27,7 +29,11 @@ def current_gifts(donations: DataFrame) -> DataFrame:
     further shuffle. Nothing is sorted before the shuffle, and columns not
     used downstream are pruned through the window. Gift ids are
     near-unique, so no task sees a large group.
+
+    A table without ``recorded_at`` (see ``report_gifts``) has current gifts only and is returned as it is.
     """
+    if "recorded_at" not in donations.columns:
+        return donations
     per_gift = Window.partitionBy("donation_id")
     latest = F.max("recorded_at").over(per_gift)
     return (
@@ -38,6 +44,21 @@ def current_gifts(donations: DataFrame) -> DataFrame:
     )
 
 
+REPORT_COLUMNS = ["donation_id", "donor_id", "amount", "donation_date", "campaign", "gift_aid"]
+
+
+def report_gifts(donations: DataFrame) -> DataFrame:
+    """The current gifts with the columns that reports use, stored once.
+
+    Every operator on gifts takes it in place of the export. Several reports
+    then share one read and one shuffle of the export, and each reads only its own
+    columns of what is stored. Runs a Spark job when called.
+    """
+    if "recorded_at" not in donations.columns:
+        return donations
+    return stored(current_gifts(donations).select(*REPORT_COLUMNS))
+
+
 # The same derivations in DuckDB SQL, as common table expressions that the
 # reference SQL of each operator starts from.
 GIFTS_CTE = """gifts AS (

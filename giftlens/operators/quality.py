@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from giftlens.functions.numeric import round_half_even_ratio
-from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, supporters
+from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, report_gifts, supporters
 from giftlens.operators.scale import with_group_rank
 
 # Fields that identify a probable duplicate supporter record.
@@ -252,18 +252,22 @@ SELECT (SELECT (CASE WHEN 2 * rem > n OR (2 * rem = n AND q % 2 = 1) THEN q + 1
 # ------------------------------------------------------------ validation_report
 
 
-def validation_report(donors: DataFrame, donations: DataFrame, as_of) -> DataFrame:
+def validation_report(donors: DataFrame, donations: DataFrame, as_of, gifts: DataFrame | None = None) -> DataFrame:
     """The five headline data checks in one row: duplicate supporter records,
     orphan supporter ids, negative gifts, supporters due a retention review
-    and the completeness percentage."""
+    and the completeness percentage.
+
+    Orphans are sought in all versions of the gifts, so the export is read for
+    them; the other checks use ``gifts``, from ``report_gifts`` if not given."""
     from giftlens.operators.donors import suppression_review
 
+    gifts = report_gifts(donations) if gifts is None else gifts
     return combine_one_row(
         duplicate_donor_count(donors),
         orphan_donor_ids(donors, donations).agg(F.count(F.lit(1)).cast(LongType()).alias("orphan_donor_ids")),
-        negative_amount_count(donations),
-        suppression_review(donations, as_of).agg(F.count(F.lit(1)).cast(LongType()).alias("suppression_review")),
-        data_completeness(donations),
+        negative_amount_count(gifts),
+        suppression_review(gifts, as_of).agg(F.count(F.lit(1)).cast(LongType()).alias("suppression_review")),
+        data_completeness(gifts),
     ).select("duplicate_donors", "orphan_donor_ids", "negative_amounts", "suppression_review", "completeness_pct")
 
 

@@ -12,7 +12,7 @@ from giftlens.functions import labels, rules
 from giftlens.functions.numeric import round_half_even_ratio
 from giftlens.operators.campaigns import top_campaign
 from giftlens.operators.donors import DONOR_STATS_CTE, donor_stats
-from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts
+from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, report_gifts
 from giftlens.operators.income import top_channel
 from giftlens.operators.quality import combine_one_row
 
@@ -31,6 +31,7 @@ def headline_kpis(donors: DataFrame, donations: DataFrame, as_of) -> DataFrame:
     """Total income (orphans included), Gift Aid value and the number of
     supporters not lapsed in the report segments, with display labels such
     as £3.05M, £478K and 3,431."""
+    donations = report_gifts(donations)
     stats = donor_stats(donors, donations, as_of)
     active = stats.agg(F.count_if(F.col("segment") != "Lapsed").cast(LongType()).alias("active_donors"))
     row = combine_one_row(_money_totals(donations), active)
@@ -91,6 +92,7 @@ FROM t
 def findings_summary(donors: DataFrame, donations: DataFrame, as_of) -> DataFrame:
     """The closing summary in one row: income, Gift Aid, the top campaign,
     major and lapsed supporters in the report segments, the top channel."""
+    donations = report_gifts(donations)
     stats = donor_stats(donors, donations, as_of)
     segments = stats.agg(
         F.count_if(F.col("segment") == "Major Donor").cast(LongType()).alias("major_donors"),

@@ -14,6 +14,7 @@ from giftlens.operators import giving as giv
 from giftlens.operators import income as inc
 from giftlens.operators import lasting, levels, linkage
 from giftlens.operators import modelling as mod
+from giftlens.operators import outliers
 from giftlens.operators import outreach as out
 from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
@@ -323,3 +324,7 @@ def giving_survival(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> Da
 
 def income_level_shifts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     return levels.income_level_shifts(read_donations(spark, data_dir), read_campaigns(spark, data_dir), as_of)
+
+
+def unusual_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.unusual_gifts(read_donations(spark, data_dir))

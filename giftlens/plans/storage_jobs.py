@@ -28,7 +28,7 @@ from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
 from giftlens.operators import breakdowns as brk
 from giftlens.operators import records as rec
-from giftlens.operators.gifts import current_gifts
+from giftlens.operators.gifts import current_gifts, report_gifts
 from giftlens.operators.scale import checkpoint_dir
 from giftlens.plans import LAST_CLAIM, LOAD_DATE, REPORT_DATE
 from giftlens.sources import loaders
@@ -102,17 +102,19 @@ REPORT_ROWS_SCHEMA = StructType([StructField("report", StringType()), StructFiel
 
 
 def report_tables(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> dict[str, DataFrame]:
-    """The six report tables of the nightly run, on the same inputs."""
+    """The six report tables of the nightly run, on the same inputs. The gift export is
+    read twice: for the current gifts, which all reports share, and for orphan ids."""
     donors = read_donors(spark, data_dir)
     donations = read_donations(spark, data_dir)
     campaigns = read_campaigns(spark, data_dir)
+    gifts = report_gifts(donations)
     return {
-        "validation_report": qual.validation_report(donors, donations, as_of),
-        "monthly_income": inc.monthly_income(donations),
-        "channel_income": inc.channel_income(donors, donations),
-        "segment_distribution": rep.segment_distribution(donors, donations, as_of),
-        "campaign_rag": camp.campaign_rag(donations, campaigns),
-        "headline_kpis": rep.headline_kpis(donors, donations, as_of),
+        "validation_report": qual.validation_report(donors, donations, as_of, gifts),
+        "monthly_income": inc.monthly_income(gifts),
+        "channel_income": inc.channel_income(donors, gifts),
+        "segment_distribution": rep.segment_distribution(donors, gifts, as_of),
+        "campaign_rag": camp.campaign_rag(gifts, campaigns),
+        "headline_kpis": rep.headline_kpis(donors, gifts, as_of),
     }
 
 

@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from giftlens.plans.storage_jobs import run_gift_upsert, run_load_donations, run_load_donors, run_nightly_reports
+from giftlens.plans.storage_jobs import report_tables, run_gift_upsert, run_load_donations, run_load_donors, run_nightly_reports
 from giftlens.plans.reference import reference_sql
 from giftlens.sources import store
 from tests.compare import assert_same, duck
@@ -65,3 +65,9 @@ def test_loads_write_table_quarantine_and_counts(spark, odd_dir):
         assert gift_counts[f"rejected_{rule}"] == n
     total = gift_counts["accepted"] + sum(per_rule.values())
     assert gift_counts["read"] == total + gift_counts["repeated"] + gift_counts["superseded"]
+
+
+def test_reports_share_one_read_of_the_gifts(spark, sf_small):
+    tables = report_tables(spark, sf_small)
+    # Only the search for orphans reads the export again.
+    assert [name for name, df in tables.items() if any("donations.parquet" in f for f in df.inputFiles())] == ["validation_report"]
