@@ -163,8 +163,8 @@ def mixed_documents(documents: DataFrame, weigh, share: float = 1.5, most: float
     taken = Mix(sized, weigh, share, most, seed).taken()
     spans = taken.groupBy("row").agg(F.collect_list(F.struct("epoch", "start", "end")).alias("spans"))
     name = free_name(rows, "spans")
-    spans = spans.select(F.col("row").alias("_row"), F.col("spans").alias(name))
-    joined = rows.join(spans, rows[row] == spans["_row"]).select(*documents.columns, name)
+    spans = spans.select(F.col("row").alias(row), F.col("spans").alias(name))
+    joined = rows.join(spans, row).select(*documents.columns, name)
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
