@@ -162,8 +162,8 @@ def fit_giving(repeats: np.ndarray, last: np.ndarray, age: np.ndarray, n: np.nda
     return Giving(*np.exp(np.clip(simplex[np.argmin(losses)], -7, 9)).tolist())
 
 
-def scored_at(gifts: DataFrame, day: Column, until: Column) -> DataFrame:
-    """Chances and expectations of each supporter who gave up to ``day``, from those gifts alone."""
+def scored_at(gifts: DataFrame, known: DataFrame, day: Column, until: Column) -> DataFrame:
+    """Chances and expectations of each ``known`` supporter who gave up to ``day``, from those gifts alone."""
     amount = F.coalesce("amount", F.lit(0)).cast("double")
     before, after = F.col("donation_date") <= day, (F.col("donation_date") > day) & (F.col("donation_date") <= until)
     people = gifts.groupBy("donor_id").agg(
@@ -175,7 +175,8 @@ def scored_at(gifts: DataFrame, day: Column, until: Column) -> DataFrame:
         F.count_if(after).alias("actual_gifts"),
         F.coalesce(F.sum(F.when(after, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("actual_income"),
     )
-    people = people.where(F.col("gifts_so_far") > 0).withColumns(
+    # Supporters are looked up once their gifts are summed, so one with a tenth of all gifts is one row here.
+    people = people.where(F.col("gifts_so_far") > 0).join(known, "donor_id", "left_semi").withColumns(
         {"last": F.datediff("latest", "first") / YEAR, "age": F.datediff(day, "first") / YEAR, "repeats": F.col("gifts_so_far") - 1}
     )
     people = people.checkpoint()
@@ -234,6 +235,5 @@ def future_giving(donors: DataFrame, donations: DataFrame, as_of) -> DataFrame:
     end = as_date(as_of)
     known = supporters(donors).select("donor_id")
     gifts = current_gifts(donations).where(F.col("donation_date") <= end).select("donor_id", "donation_date", "amount")
-    gifts = gifts.join(known, "donor_id", "left_semi")
-    now = scored_at(gifts, end, end).withColumns({"actual_gifts": F.lit(None).cast("long"), "actual_income": F.lit(None).cast("decimal(20,2)")})
-    return now.unionByName(scored_at(gifts, F.add_months(end, -12), end))
+    now = scored_at(gifts, known, end, end).withColumns({"actual_gifts": F.lit(None).cast("long"), "actual_income": F.lit(None).cast("decimal(20,2)")})
+    return now.unionByName(scored_at(gifts, known, F.add_months(end, -12), end))
