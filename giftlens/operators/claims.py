@@ -1,4 +1,4 @@
-"""The ledger of monthly Gift Aid claims.
+"""The ledger of monthly Gift Aid claims, and gifts on which a claim was missed.
 
 A claim is made at the start of each month from the gift rows loaded by then.
 Gifts are corrected and sent again later, so a claim also takes back, or adds,
@@ -16,7 +16,8 @@ from pyspark.sql.types import DecimalType
 from giftlens.functions import rules
 from giftlens.operators.breakdowns import individual_ids, sql_is_individual
 from giftlens.operators.donors import as_date
-from giftlens.operators.gifts import SUPPORTERS_CTE
+from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts
+from giftlens.operators.scale import stored
 
 VALUE = DecimalType(14, 4)
 
@@ -104,3 +105,39 @@ steps AS (SELECT *, coalesce(lag(value_now) OVER (PARTITION BY donation_id ORDER
 SELECT donation_id, claim_date, value_before, value_now, (value_now - value_before)::DECIMAL(15,4) AS change
 FROM steps WHERE value_now <> value_before
 """
+
+
+def missed_gift_aid(donors: DataFrame, donations: DataFrame, as_of, years: int = 4, min_share: float = 0.5) -> DataFrame:
+    """Gifts without a Gift Aid declaration from individuals who usually make one, with
+    what could be reclaimed and the day until which it can.
+
+    Usual means on ``min_share`` or more of the gifts where the supporter's answer is known.
+    Gifts are those above zero in the ``years`` up to ``as_of``. Runs a Spark job when called.
+    """
+    end = as_date(as_of)
+    gifts = current_gifts(donations)
+    answers = gifts.where(F.col("gift_aid").isNotNull()).groupBy("donor_id").agg(F.avg(F.col("gift_aid").cast("int")).alias("share"))
+    usual = answers.where(F.col("share") >= min_share).join(individual_ids(donors), "donor_id", "left_semi").select("donor_id")
+    missed = gifts.where(
+        ~F.coalesce("gift_aid", F.lit(False)) & (F.col("amount") > 0) & (F.col("donation_date") <= end) & (F.col("donation_date") > F.add_months(end, -12 * years))
+    )
+    # Stored, so that Spark can split the gifts of a supporter who has very many when they are joined.
+    return missed.join(stored(usual), "donor_id", "left_semi").select(
+        "donation_id",
+        "donor_id",
+        "donation_date",
+        "amount",
+        rules.gift_aid_value(F.col("amount")).cast("decimal(14,4)").alias("gift_aid_value"),
+        F.add_months("donation_date", 12 * years).alias("claim_by"),
+    )
+
+
+MISSED_GIFT_AID_SQL = f"""
+WITH {GIFTS_CTE}, {SUPPORTERS_CTE},
+usual AS (SELECT donor_id FROM gifts WHERE gift_aid IS NOT NULL GROUP BY 1 HAVING avg(gift_aid::INTEGER) >= 0.5)
+SELECT donation_id, donor_id, donation_date, amount, (0.25 * amount)::DECIMAL(14,4) AS gift_aid_value,
+       (donation_date + INTERVAL 4 YEAR)::DATE AS claim_by
+FROM gifts WHERE gift_aid IS NOT TRUE AND amount > 0 AND donation_date <= DATE '$as_of'
+  AND donation_date > DATE '$as_of' - INTERVAL 4 YEAR AND donor_id IN (SELECT donor_id FROM usual)
+  AND donor_id IN (SELECT donor_id FROM supporters WHERE {sql_is_individual("donor_type")})
+"""

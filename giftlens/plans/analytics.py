@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from giftlens.operators import breakdowns as brk
 from giftlens.operators import campaign_runs as runs
 from giftlens.operators import campaigns as camp
+from giftlens.operators import claims
 from giftlens.operators import credit
 from giftlens.operators import donors as don
 from giftlens.operators import giving as giv
@@ -328,3 +329,7 @@ def income_level_shifts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -
 
 def unusual_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.unusual_gifts(read_donations(spark, data_dir))
+
+
+def missed_gift_aid(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return claims.missed_gift_aid(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)

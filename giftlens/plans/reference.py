@@ -82,6 +82,7 @@ def reference_sql() -> dict[str, str]:
         "gift_resend_audit": brk.GIFT_RESEND_AUDIT_SQL,
         "first_gift_mismatch": brk.FIRST_GIFT_MISMATCH_SQL,
         "consent_coverage_by_region": brk.CONSENT_COVERAGE_BY_REGION_SQL,
+        "missed_gift_aid": with_params(clm.MISSED_GIFT_AID_SQL, as_of=as_of),
         "giving_survival": with_params(lasting.GIVING_SURVIVAL_SQL, as_of=as_of),
         "heavy_hitter_donors": with_params(brk.HEAVY_HITTER_DONORS_SQL, min_share=brk.HEAVY_HITTER_SHARE),
     }
