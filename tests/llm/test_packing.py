@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from giftlens.llm.cutting_stock import best_fit, fillings
+from giftlens.llm.cutting_stock import best_fit, fillings, fractional, rounded
 from giftlens.llm.packing import packed_sequences
 from tests.llm.conftest import made_up_texts
 
@@ -52,7 +52,32 @@ def test_few_bins(kind):
         used[length] += count * times
         bins += times
     assert (used == histogram).all()
-    assert bins <= 1.015 * len(best_fit(histogram, 1024))
+    assert bins <= sum(b.times for b in best_fit(histogram, 1024))
+
+
+def fewest(pieces: list[int], rooms: tuple[int, ...] = ()) -> int:
+    """The true minimum of bins of size 20, by trying every way to place the pieces."""
+    if not pieces:
+        return len(rooms)
+    piece, rest = pieces[0], pieces[1:]
+    ways = [(*rooms[:i], r - piece, *rooms[i + 1 :]) for i, r in enumerate(rooms) if r >= piece and r not in rooms[:i]]
+    return min(fewest(rest, way) for way in [*ways, (*rooms, 20 - piece)])
+
+
+def test_fewest_bins_for_few_pieces():
+    for seed in range(80):
+        rng = np.random.default_rng(seed)
+        pieces = rng.integers(1, 21, rng.integers(0, 8))
+        assert sum(b.times for b in fillings(np.bincount(pieces, minlength=21), 20)) == fewest(pieces.tolist())
+
+
+def test_weights_save_bins():
+    rng = np.random.default_rng(5)
+    histogram = np.bincount(np.minimum(rng.gamma(1.2, 380, 20_000).astype(int) + 1, 1024), minlength=1025) * 1_000_000
+    total = -(-(histogram * np.arange(1025)).sum() // 1024)
+    weighed = sum(b.times for b in fillings(histogram, 1024))
+    plain = sum(b.times for b in rounded(fractional(histogram, 1024, 0.0), histogram, 1024))
+    assert total <= weighed < plain
 
 
 def test_repeated_rows_and_no_rows(make_documents, ranks):
