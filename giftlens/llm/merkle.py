@@ -1,7 +1,8 @@
 """Fingerprint documents as Merkle trees over sections, paragraphs and clauses.
 
-A node's hash covers the hashes below it, so equal roots mean equal texts, and
-going down the branches that differ leads to the edits. The whole tree is one
+A clause's hash is that of its text; every other node's is made from the hashes
+right below it. So equal roots mean equal texts, and going down the branches
+that differ leads to the edits. The whole tree is one
 string, made and compared with DataFrame expressions only:
 
     root #section /paragraph -clause -clause /paragraph -clause #section ...
@@ -24,21 +25,36 @@ CLAUSE = r"[^.,;:!?|#*$%&<>]{1,96}[.,;:!?|#*$%&<>]*|[.,;:!?|#*$%&<>]+"
 
 
 def digits(value: Column, n: int) -> Column:
-    return F.lower(F.right(F.lpad(F.hex(F.xxhash64(value)), 16, "0"), F.lit(n)))
+    return F.lower(F.right(F.lpad(F.hex(value), 16, "0"), F.lit(n)))
+
+
+def over(children: Column) -> Column:
+    """Hash of a node from the whole 64-bit hashes of its children, in order."""
+    return F.xxhash64(children)
 
 
 def fingerprint(text: Column) -> Column:
     """The tree of ``text`` (not NULL) as a string."""
 
-    def paragraph(line: Column) -> Column:
-        clauses = F.transform(F.regexp_extract_all(line, F.lit(CLAUSE), F.lit(0)), lambda c: F.concat(F.lit("-"), digits(c, 6)))
-        return F.concat(F.lit("/"), digits(line, 8), F.array_join(clauses, ""))
+    def leaves(line: Column) -> Column:
+        return F.transform(F.regexp_extract_all(line, F.lit(CLAUSE), F.lit(0)), lambda c: F.xxhash64(c))
+
+    def section_hash(paragraphs: Column) -> Column:
+        return over(F.transform(paragraphs, over))
 
-    def section(part: Column) -> Column:
-        return F.concat(F.lit("#"), digits(part, 8), F.array_join(F.transform(F.split(part, "\n", -1), paragraph), ""))
+    def paragraph(clauses: Column) -> Column:
+        below = F.transform(clauses, lambda c: F.concat(F.lit("-"), digits(c, 6)))
+        return F.concat(F.lit("/"), digits(over(clauses), 8), F.array_join(below, ""))
 
-    below = F.array_join(F.transform(F.split(text, SECTION_END, -1), section), "")
-    return F.concat(F.left(F.sha2(text, 256), F.lit(16)), below)
+    def section(paragraphs: Column) -> Column:
+        return F.concat(F.lit("#"), digits(section_hash(paragraphs), 8), F.array_join(F.transform(paragraphs, paragraph), ""))
+
+    def written(sections: Column) -> Column:
+        return F.concat(digits(over(F.transform(sections, section_hash)), 16), F.array_join(F.transform(sections, section), ""))
+
+    hashes = F.transform(F.split(text, SECTION_END, -1), lambda part: F.transform(F.split(part, "\n", -1), leaves))
+    # As the one element of an array, the hashes are worked out once and used for the root and the branches.
+    return F.get(F.transform(F.array(hashes), written), F.lit(0))
 
 
 def parts(tree: Column, mark: str) -> Column:
@@ -55,11 +71,30 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(one == other, 1.0).otherwise(shared)
 
 
+def branches(node: Column, mark: str) -> Column:
+    """The branches right below a node, each with all that is below it."""
+    return F.filter(F.split(node, mark), lambda _, i: i > 0)
+
+
+def differing(nodes: Column, others: Column) -> Column:
+    """``nodes`` as structs of ``place`` (from 0) and ``node``, without those whose hash one of ``others`` has."""
+    theirs = F.transform(others, lambda x: F.left(x, F.lit(8)))
+    placed = F.transform(nodes, lambda x, i: F.struct(i.alias("place"), x.alias("node")))
+    return F.filter(placed, lambda x: ~F.array_contains(theirs, F.left(x["node"], F.lit(8))))
+
+
 def edited_paragraphs(one: Column, other: Column) -> Column:
-    """Numbers (from 0) of the paragraphs of ``one`` that ``other`` doesn't have."""
-    theirs = parts(other, "/")
-    numbered = F.transform(parts(one, "/"), lambda x, i: F.when(~F.array_contains(theirs, x), i))
-    return F.when(one == other, F.array().cast("array<int>")).otherwise(F.array_compact(numbered))
+    """Where ``one`` has paragraphs that ``other`` doesn't have: structs of ``section`` and
+    ``paragraph`` in it, both from 0. Sections with equal hashes are not looked into."""
+    mine, theirs = branches(one, "#"), branches(other, "#")
+    against = F.flatten(F.transform(differing(theirs, mine), lambda s: branches(s["node"], "/")))
+
+    def edits(section: Column) -> Column:
+        found = differing(branches(section["node"], "/"), against)
+        return F.transform(found, lambda p: F.struct(section["place"].alias("section"), p["place"].alias("paragraph")))
+
+    found = F.flatten(F.transform(differing(mine, theirs), edits))
+    return F.when(one == other, F.filter(found, lambda _: F.lit(False))).otherwise(found)
 
 
 def fingerprinted(documents: DataFrame) -> DataFrame:
