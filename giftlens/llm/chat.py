@@ -17,12 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftlens.llm.batches import NO_ID, id_of, slices
+from giftlens.llm.batches import NO_ID, id_of, slices, stored
 from giftlens.llm.packing import tokenizer
 from giftlens.llm.running import with_running_sum
 
-# Tokens that a turn's marks take.
-MARKS = 8
 NEW_TOKENS = 1536
 HISTORY_TOKENS = 384
 
@@ -57,11 +55,17 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unquote(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
+def marked(role: str, text: str) -> tuple[str, str, str]:
+    """A turn's opening mark, escaped text and closing mark. Turns end with a line end and begin
+    with a symbol, which no token spans, so a window has as many tokens as its turns together."""
+    return f"<|turn {quote(role, safe=' ')}|>\n", escape(text), "<|end|>\n"
+
+
 def render(turns: list[dict]) -> tuple[str, int, list[dict]]:
     """A window's text, how many of its first turns are repeated, and its loss mask in code points."""
     parts, at, repeated, loss = [], 0, 0, []
     for turn in turns:
-        head, body, tail = f"<|turn {quote(turn['role'], safe=' ')}|>\n", escape(turn["text"]), "<|end|>\n"
+        head, body, tail = marked(turn["role"], turn["text"])
         repeated += turn["kind"] < 2
         if turn["kind"] == 2 and turn["role"] == "assistant":
             loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
@@ -73,14 +77,14 @@ def render(turns: list[dict]) -> tuple[str, int, list[dict]]:
 def formatted_windows(conversations: DataFrame, ranks: bytes, new: int = NEW_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
     """Windows of each conversation of ``conversations`` (conv_id, turn, role, text).
 
-    A window has the turns that begin within the same ``new`` tokens of their
-    conversation; a turn is never cut, so one that is longer makes a longer
-    window. Before them come the first turn, if its role is system, and turns
-    that begin within the last ``history`` tokens before the window (at most
-    ``new``). ``ranks`` is the content of a byte-pair rank file.
+    A window has at most ``new`` tokens of new turns, marks included. Turns are never
+    cut, so one that is longer alone has a longer window of its own. Before them
+    come the first turn, if its role is system, and the last turns before the
+    window, together within ``history`` tokens (at most ``new``); only a system
+    turn that is longer alone exceeds them. ``ranks`` is the content of a byte-pair
+    rank file.
 
-    Returns ``conv_id``, ``window`` (a number that grows along the
-    conversation), ``text``, ``repeated`` (how many of its first turns an
+    Returns ``conv_id``, ``window`` (how many tokens of the conversation lie before it), ``text``, ``repeated`` (how many of its first turns an
     earlier window has too) and ``loss``, the stretches of ``text`` in code
     points that are targets: the texts of new assistant turns.
 
@@ -100,25 +104,34 @@ def formatted_windows(conversations: DataFrame, ranks: bytes, new: int = NEW_TOK
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(ranks).encode_ordinary
         for batch in slices(batches):
-            sizes = np.array([len(encode(t)) + MARKS for t in batch.column("text").to_pylist()], np.int64)
+            said = zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True)
+            sizes = np.array([len(encode("".join(marked(*turn)))) for turn in said], np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes)], names=[*batch.schema.names, "tokens"])
 
     counted = turns.mapInArrow(count, "conv long, turn long, role string, text string, tokens long")
-    # Every turn has tokens, so ``before`` orders a conversation's turns and a window has a bounded number.
-    placed = with_running_sum(counted, "conv", ["turn", "role", "text"], "tokens", "before")
-    placed = placed.withColumn("window", F.expr(f"before div {new}"))
-    ends = placed.groupBy("conv", "window").agg(F.max(F.col("before") + F.col("tokens")).alias("end"))
+    # Every turn has tokens, so ``before`` orders a conversation's turns and a stretch has a bounded number.
+    placed = stored(with_running_sum(counted, "conv", ["turn", "role", "text"], "tokens", "before").withColumn("stretch", F.expr(f"before div {new}")))
+    # Turns that begin in the same stretch of ``new`` tokens share a window. Only the last can reach
+    # beyond the stretch; if that makes them too long together, it has a window of its own.
+    stretches = placed.groupBy("conv", "stretch").agg(
+        F.min("before").alias("first"), F.max("before").alias("last"), F.max(F.col("before") + F.col("tokens")).alias("end")
+    )
+    stretches = stretches.select("conv", "stretch", "first", F.when(F.col("end") - F.col("first") > new, F.col("last")).otherwise(F.col("first")).alias("last"))
     row = F.struct("before", "role", "text")
-
-    fresh = placed.select("conv", "window", F.lit(2).alias("kind"), row.alias("row"))
-    # The next turn begins where this window ends; if that is no other window, there is none.
-    next_window = F.expr(f"end div {new}")
-    earlier = placed.join(ends, ["conv", "window"]).where((F.col("before") >= F.col("end") - history) & (next_window > F.col("window")))
-    earlier = earlier.select("conv", next_window.alias("window"), F.lit(1).alias("kind"), row.alias("row"))
-    system = placed.where("before = 0 and role = 'system'").select("conv", row.alias("row"), F.col("tokens").alias("own"))
-    # Where the system turn is among the repeated turns anyway, it is not put there twice.
-    later = ends.where("window > 0").join(system, "conv").select("conv", "window", F.lit(0).alias("kind"), "row")
-    every = fresh.unionByName(earlier.where("not (row.before = 0 and row.role = 'system')")).unionByName(later)
+    window = F.when(F.col("before") == F.col("last"), F.col("last")).otherwise(F.col("first")).alias("window")
+    fresh = placed.join(stretches, ["conv", "stretch"]).select("conv", window, F.lit(2).alias("kind"), row.alias("row"))
+
+    is_system = "before = 0 and role = 'system'"
+    system = placed.where(is_system).select("conv", row.alias("row"), F.col("tokens").alias("own"))
+    begun = stretches.select("conv", "stretch", F.explode(F.array_distinct(F.array("first", "last"))).alias("window")).where("window > 0")
+    begun = begun.join(system, "conv", "left")
+    later = begun.where("own is not null").select("conv", "window", F.lit(0).alias("kind"), "row")
+    # A turn can be repeated by windows that begin in its own stretch or in the next.
+    near = placed.where(f"not ({is_system})").select("conv", row.alias("turn"), F.explode(F.expr(f"sequence(stretch, (before + {history}) div {new})")).alias("stretch"))
+    room = history - F.coalesce("own", F.lit(0))
+    repeats = (F.col("turn.before") < F.col("window")) & (F.col("turn.before") >= F.col("window") - room)
+    earlier = near.join(begun.drop("row"), ["conv", "stretch"]).where(repeats).select("conv", "window", F.lit(1).alias("kind"), F.col("turn").alias("row"))
+    every = fresh.unionByName(earlier).unionByName(later)
     grouped = every.groupBy("conv", "window").agg(F.sort_array(F.collect_list(F.struct("kind", "row"))).alias("turns"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +139,8 @@ def formatted_windows(conversations: DataFrame, ranks: bytes, new: int = NEW_TOK
             for at in range(0, batch.num_rows, 64):
                 out = []
                 for x in batch.slice(at, 64).to_pylist():
-                    # The last window's turns are history for a window that never begins.
-                    if x["turns"][-1]["kind"] == 2:
-                        text, repeated, loss = render([{"kind": t["kind"], **t["row"]} for t in x["turns"]])
-                        out.append({"conv": x["conv"], "window": x["window"], "text": text, "repeated": repeated, "loss": loss})
+                    text, repeated, loss = render([{"kind": t["kind"], **t["row"]} for t in x["turns"]])
+                    out.append({"conv": x["conv"], "window": x["window"], "text": text, "repeated": repeated, "loss": loss})
                 yield pa.RecordBatch.from_pylist(out, schema=SCHEMA)
 
     written = grouped.mapInArrow(write, WINDOW)

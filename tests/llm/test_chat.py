@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from giftlens.llm.chat import escape, formatted_windows, read_turns, unescape
+from giftlens.llm.chat import escape, formatted_windows, marked, read_turns, unescape
+from giftlens.llm.packing import tokenizer
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -45,6 +46,25 @@ def test_round_trip_with_each_target_once(spark, ranks):
         assert turns == own and targets == [x for r, x in own if r == "assistant"]
 
 
+def test_windows_keep_their_budget(spark, ranks):
+    rng = random.Random(8)
+    encode = tokenizer(ranks).encode_ordinary
+    rows = []
+    for conv in range(40):
+        longest = rng.choice([0, 5, 60, 180])
+        roles = ["system"] * (conv % 2) + ["user", "assistant"] * rng.randint(1, 40)
+        rows += [(conv, t, r, " ".join(["word"] * (10 if r == "system" else rng.randint(0, longest)))) for t, r in enumerate(roles)]
+    rows += [(50, 0, "user", "word " * 150), (50, 1, "assistant", "word " * 150), (51, 0, "user", "word " * 500), (51, 1, "assistant", "a")]
+    found = windows(spark, rows, ranks, new=200, history=60)
+    for w in found:
+        sizes = [len(encode("".join(marked(*turn)))) for turn in read_turns(w.text)]
+        assert sum(sizes) == len(encode(w.text))
+        assert sum(sizes[: w.repeated]) <= 60
+        assert sum(sizes[w.repeated :]) <= 200 or len(sizes) == w.repeated + 1
+    assert [len(read_turns(w.text)) for w in found if w.conv_id >= 50] == [1, 1, 1, 1]
+    assert any(w.repeated > 2 for w in found)
+
+
 def test_escape_is_reversible():
     for text in ["<|", "<\\|", "[INST]", "[\\\\/INST]", "<s>", "</s>", "<<|", "plain \\ <b>", "<\\"]:
         assert unescape(escape(text)) == text
