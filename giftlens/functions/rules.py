@@ -25,9 +25,9 @@ MAJOR_DONOR_GIFTS = 3
 ON_TRACK_SHARE = Decimal("0.85")
 
 
-def gift_aid_value(amount: Column) -> Column:
+def gift_aid_value(amount: Column, rate: Decimal = GIFT_AID_RATE) -> Column:
     """Gift Aid reclaimable on ``amount``, at four decimal places."""
-    return amount * F.lit(GIFT_AID_RATE)
+    return amount * F.lit(rate)
 
 
 def lifecycle_status(last_gift: Column, as_of: Column) -> Column:

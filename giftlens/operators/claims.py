@@ -90,6 +90,32 @@ def gift_aid_claim_ledger(
     )
 
 
+def further_claims(ledger: DataFrame, claimed: DataFrame, first_claim) -> DataFrame:
+    """The rows to add to the stored ledger ``claimed`` for claims from ``first_claim`` on.
+
+    ``ledger`` is worked out afresh from today's records. They can differ from those that
+    earlier claims saw, as when a supporter turns out to be a company. The first
+    new claim then takes back, or adds, the difference, so a gift's changes always sum
+    to its value.
+    """
+    first = as_date(first_claim)
+    nothing = F.lit(0).cast(VALUE)
+    known = ledger.select(
+        "donation_id", F.greatest("claim_date", first).alias("claim_date"), F.col("claim_date").alias("since"), "value_now", F.lit(None).cast(VALUE).alias("sum")
+    )
+    sums = claimed.groupBy("donation_id").agg(F.sum("change").cast(VALUE).alias("sum"))
+    # Dated before every claim: a gift's value is 0 only if the fresh ledger has nothing on it by then.
+    before_all = F.lit("0001-01-01").cast("date")
+    sums = sums.select("donation_id", first.alias("claim_date"), before_all.alias("since"), nothing.alias("value_now"), "sum")
+    values = known.unionByName(sums).groupBy("donation_id", "claim_date").agg(F.max_by("value_now", "since").alias("value_now"), F.max("sum").alias("sum"))
+    by_claim = Window.partitionBy("donation_id").orderBy("claim_date")
+    return (
+        values.withColumn("value_before", F.coalesce(F.lag("value_now").over(by_claim), "sum", nothing))
+        .where(F.col("value_now") != F.col("value_before"))
+        .select("donation_id", "claim_date", "value_before", "value_now", (F.col("value_now") - F.col("value_before")).cast(DecimalType(15, 4)).alias("change"))
+    )
+
+
 GIFT_AID_CLAIM_LEDGER_SQL = f"""
 WITH {SUPPORTERS_CTE},
 claims AS (SELECT unnest(generate_series(date_trunc('month', (SELECT min(recorded_at) FROM donations)),

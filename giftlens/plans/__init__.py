@@ -8,7 +8,7 @@ jobs whose purpose is to store tables, writes them and returns a summary).
 
 import datetime as dt
 
-# Reporting date of the scheduled runs: the close of the reporting year.
+# Reporting date of the query forms: the close of the reporting year.
 REPORT_DATE = dt.date(2026, 12, 31)
 # Date of the latest load window; gifts dated after it are future-dated.
 LOAD_DATE = dt.date(2027, 1, 7)

@@ -5,6 +5,9 @@ Every table is published as a new committed run (``giftlens.sources.store``),
 so a job stopped midway and started again ends in the same state, and no
 earlier table is deleted or overwritten in place. Where a job is also
 registered as a query, the query form returns the stored result read back.
+
+``run_`` jobs report as of today unless they are given a date; the query forms
+use the fixed dates of ``giftlens.plans``, so that their results stay the same.
 """
 
 from __future__ import annotations
@@ -56,14 +59,14 @@ def run_load_donors(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     return _publish_load(loaders.load_donors(read_donors(spark, data_dir)), out_dir, "donors")
 
 
-def run_load_donations(spark: SparkSession, data_dir: str, out_dir: str, as_of=LOAD_DATE) -> dict:
+def run_load_donations(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> dict:
     """Write the accepted gift table, the quarantined gifts with their rule
     and the load counts. The classified gifts are checkpointed once, so
     both tables come from one pass over the export."""
     checkpoint_dir(spark)
     donations = read_donations(spark, data_dir)
     classified = loaders.classify_gifts(
-        donations, read_donors(spark, data_dir), read_campaigns(spark, data_dir), as_of
+        donations, read_donors(spark, data_dir), read_campaigns(spark, data_dir), as_of or dt.date.today()
     ).checkpoint()
     table = classified.where(F.col("reject_rule").isNull()).select(*loaders.GIFT_COLUMNS)
     quarantine = classified.where(F.col("reject_rule").isNotNull()).withColumnRenamed("reject_rule", "rule")
@@ -77,10 +80,10 @@ def run_load_campaigns(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     return _publish_load(loaders.load_campaigns(read_campaigns(spark, data_dir)), out_dir, "campaigns")
 
 
-def _stored(spark: SparkSession, data_dir: str, job: Callable, table: str) -> DataFrame:
+def _stored(spark: SparkSession, data_dir: str, job: Callable, table: str, **dates: dt.date) -> DataFrame:
     """Run a job into a fresh folder and read back the table that it stored."""
     out_dir = default_output(spark, table)
-    job(spark, data_dir, out_dir)
+    job(spark, data_dir, out_dir, **dates)
     return store.read_latest(spark, out_dir, table)
 
 
@@ -89,7 +92,7 @@ def load_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_donations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir, run_load_donations, "donations")
+    return _stored(spark, data_dir, run_load_donations, "donations", as_of=LOAD_DATE)
 
 
 def load_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +121,14 @@ def report_tables(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> dict
     }
 
 
-def run_nightly_reports(spark: SparkSession, data_dir: str, out_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def run_nightly_reports(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Validate, build and store the six report tables under ``out_dir``,
     each replacing the previous run's table whole. Returns one row per
     report with the rows read back from storage.
 
     The reports are independent, so Spark runs their jobs side by side, and
     readers see the new reports all at once."""
-    tables = report_tables(spark, data_dir, as_of)
+    tables = report_tables(spark, data_dir, as_of or dt.date.today())
     run = store.publish_all(tables, out_dir)
     return spark.createDataFrame(
         [(name, spark.read.parquet(store.run_dir(out_dir, name, run)).count()) for name in tables], REPORT_ROWS_SCHEMA
@@ -228,15 +231,15 @@ def run_annual_giving_statement(spark: SparkSession, data_dir: str, out_dir: str
     return store.publish(giv.annual_giving_statement(read_donations(spark, data_dir)), out_dir, "annual_statements")
 
 
-def run_donor_360(spark: SparkSession, data_dir: str, out_dir: str, as_of=REPORT_DATE) -> str:
+def run_donor_360(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> str:
     return store.publish(
-        giv.donor_360(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of), out_dir, "donor_360"
+        giv.donor_360(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of or dt.date.today()), out_dir, "donor_360"
     )
 
 
-def run_gift_aid_claim_batch(spark: SparkSession, data_dir: str, out_dir: str, as_of=REPORT_DATE) -> str:
+def run_gift_aid_claim_batch(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> str:
     return store.publish(
-        brk.gift_aid_claim_batch(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of),
+        brk.gift_aid_claim_batch(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of or dt.date.today()),
         out_dir,
         "gift_aid_claims",
     )
@@ -247,32 +250,34 @@ def annual_giving_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def donor_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir, run_donor_360, "donor_360")
+    return _stored(spark, data_dir, run_donor_360, "donor_360", as_of=REPORT_DATE)
 
 
 def gift_aid_claim_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir, run_gift_aid_claim_batch, "gift_aid_claims")
+    return _stored(spark, data_dir, run_gift_aid_claim_batch, "gift_aid_claims", as_of=REPORT_DATE)
 
 
 # ----------------------------------------------------- claims, facts, outreach
 
 
-def run_gift_aid_claim_ledger(spark: SparkSession, data_dir: str, out_dir: str, last_claim=LAST_CLAIM) -> DataFrame:
-    """Add the claims made since the last run, up to ``last_claim``, to the
-    stored ledger and return all of it. The date claimed up to is stored with
-    each run, so making the same claim again adds nothing."""
+def run_gift_aid_claim_ledger(spark: SparkSession, data_dir: str, out_dir: str, last_claim: dt.date | None = None) -> DataFrame:
+    """Add the claims made since the last run, up to ``last_claim`` (today, unless
+    given), to the stored ledger and return all of it. The date claimed up to is
+    stored with each run, so making the same claim again adds nothing."""
     name = "gift_aid_ledger"
+    last_claim = last_claim or dt.date.today()
     last = store.latest_commit(spark, out_dir, name)
-    if last is None or last["high_water"].date() < last_claim:
+    following = last and (last["high_water"].date().replace(day=1) + dt.timedelta(days=31)).replace(day=1)
+    if last is None or following <= last_claim:
         ledger = clm.gift_aid_claim_ledger(read_donors(spark, data_dir), read_donations(spark, data_dir), last_claim)
         if last is not None:
-            ledger = ledger.where(F.col("claim_date") > F.lit(last["high_water"].date()))
+            ledger = clm.further_claims(ledger, store.read_all(spark, out_dir, name), following)
         store.publish(ledger, out_dir, name, high_water=dt.datetime.combine(last_claim, dt.time()))
     return store.read_all(spark, out_dir, name)
 
 
 def gift_aid_claim_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_gift_aid_claim_ledger(spark, data_dir, default_output(spark, "claims"))
+    return run_gift_aid_claim_ledger(spark, data_dir, default_output(spark, "claims"), LAST_CLAIM)
 
 
 def run_gift_fact_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -289,24 +294,24 @@ def gift_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, run_gift_fact_table, "gift_facts")
 
 
-def run_month_end_snapshots(spark: SparkSession, data_dir: str, out_dir: str, as_of=REPORT_DATE) -> str:
-    snapshots = fct.month_end_snapshots(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of)
+def run_month_end_snapshots(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> str:
+    snapshots = fct.month_end_snapshots(read_donors(spark, data_dir), read_donations(spark, data_dir), as_of or dt.date.today())
     return store.publish(snapshots, out_dir, "month_end_snapshots")
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir, run_month_end_snapshots, "month_end_snapshots")
+    return _stored(spark, data_dir, run_month_end_snapshots, "month_end_snapshots", as_of=REPORT_DATE)
 
 
-def run_outreach_list(spark: SparkSession, data_dir: str, out_dir: str, as_of=REPORT_DATE) -> str:
+def run_outreach_list(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> str:
     """Store every supporter's decision, and the list of those to contact."""
     checkpoint_dir(spark)
     decisions = out.outreach_list(
-        read_donors(spark, data_dir), read_donor_updates(spark, data_dir), read_donations(spark, data_dir), as_of
+        read_donors(spark, data_dir), read_donor_updates(spark, data_dir), read_donations(spark, data_dir), as_of or dt.date.today()
     ).checkpoint()
     contacts = decisions.where(F.col("decision") == out.CONTACT)
     return store.publish_all({"outreach_decisions": decisions, "contact_list": contacts}, out_dir)
 
 
 def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir, run_outreach_list, "outreach_decisions")
+    return _stored(spark, data_dir, run_outreach_list, "outreach_decisions", as_of=REPORT_DATE)

@@ -4,6 +4,10 @@ Each export is a Parquet table named after it inside a data folder
 (``<folder>/<name>.parquet``). Reading with an explicit schema keeps types
 stable whatever the writer inferred, and lets Spark prune columns and push
 filters into the Parquet scan.
+
+Exports whose columns have other names are read as they are. The session
+setting ``spark.giftlens.columns.<table>`` names them, for example
+``acquisition_channel=channel, first_gift_date=first_gift`` for ``donors``.
 """
 
 from __future__ import annotations
@@ -80,9 +84,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def column_names(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the export calls those columns of table ``name`` that have another name there."""
+    setting = spark.conf.get(f"spark.giftlens.columns.{name}", "") or ""
+    names = dict((part.strip() for part in pair.split("=", 1)) for pair in setting.split(",") if "=" in pair)
+    unknown = names.keys() - set(SCHEMAS[name].names)
+    if unknown:
+        raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
+    return names
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read export ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    names = column_names(spark, name)
+    schema = StructType([StructField(names.get(f.name, f.name), f.dataType) for f in SCHEMAS[name]])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).toDF(*SCHEMAS[name].names)
 
 
 def read_donors(spark: SparkSession, data_dir: str) -> DataFrame:

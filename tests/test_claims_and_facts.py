@@ -10,7 +10,7 @@ import pytest
 from giftlens.operators.claims import gift_aid_claim_ledger
 from giftlens.operators.facts import gift_fact_table, month_end_snapshots
 from giftlens.operators.outreach import recruitment_value
-from giftlens.plans import storage_jobs
+from giftlens.plans import LAST_CLAIM, storage_jobs
 from giftlens.sources import store
 from giftlens.sources.tables import CAMPAIGNS_SCHEMA, DONATIONS_SCHEMA, DONOR_UPDATES_SCHEMA, DONORS_SCHEMA
 
@@ -53,10 +53,31 @@ def test_repeated_claim_adds_nothing_and_later_claim_only_adds(spark, odd_dir):
     early = storage_jobs.run_gift_aid_claim_ledger(spark, odd_dir, out, D(2022, 6, 1))
     again = storage_jobs.run_gift_aid_claim_ledger(spark, odd_dir, out, D(2022, 6, 1))
     assert early.count() == again.count() > 0
-    full = storage_jobs.run_gift_aid_claim_ledger(spark, odd_dir, out)
+    full = storage_jobs.run_gift_aid_claim_ledger(spark, odd_dir, out, LAST_CLAIM)
     assert sorted(full.collect()) == sorted(storage_jobs.gift_aid_claim_ledger(spark, odd_dir).collect())
 
 
+def test_later_claim_takes_back_what_new_records_rule_out(spark):
+    def export(kind_of_d1, kind_of_d2):
+        folder = tempfile.mkdtemp(prefix="exports-")
+        people = [("D1", kind_of_d1, None, None, None, True), ("D2", kind_of_d2, None, None, None, True), ("D3", "Individual", None, None, None, True)]
+        gifts = [gift(f"G{i}", f"D{i}", "100", D(2024, 1, 5), AT(2024, 1, 6)) for i in (1, 2, 3)]
+        gifts += [gift("G3", "D3", "60", D(2024, 1, 5), AT(2024, 4, 6)), gift("G4", "D3", "8", D(2024, 3, 1), AT(2024, 3, 6))]
+        spark.createDataFrame(people, DONORS_SCHEMA).write.parquet(f"{folder}/donors.parquet")
+        spark.createDataFrame(gifts, DONATIONS_SCHEMA).write.parquet(f"{folder}/donations.parquet")
+        return folder
+
+    out = tempfile.mkdtemp(prefix="claims-")
+    storage_jobs.run_gift_aid_claim_ledger(spark, export("Individual", "Corporate"), out, D(2024, 2, 1))
+    later = export("Corporate", "Individual")
+    rows = storage_jobs.run_gift_aid_claim_ledger(spark, later, out, D(2024, 6, 15)).collect()
+    assert sorted((r["donation_id"], r["claim_date"], float(r["change"])) for r in rows) == [
+        ("G1", D(2024, 2, 1), 25.0), ("G1", D(2024, 3, 1), -25.0), ("G2", D(2024, 3, 1), 25.0),
+        ("G3", D(2024, 2, 1), 25.0), ("G3", D(2024, 5, 1), -10.0), ("G4", D(2024, 4, 1), 2.0),
+    ]
+    assert storage_jobs.run_gift_aid_claim_ledger(spark, later, out, D(2024, 6, 30)).count() == len(rows)
+
+
 def test_facts_keep_the_supporter_of_the_day(spark, donors):
     updates = spark.createDataFrame(
         [

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from giftlens.plans import REPORT_DATE
 from giftlens.plans.storage_jobs import report_tables, run_gift_upsert, run_load_donations, run_load_donors, run_nightly_reports
 from giftlens.plans.reference import reference_sql
 from giftlens.sources import store
@@ -41,8 +42,8 @@ def test_upsert_in_batches_equals_one_run(spark, odd_dir):
 
 def test_nightly_reports_counts_match_reports(spark, sf_small):
     out = tempfile.mkdtemp(prefix="reports-")
-    first = run_nightly_reports(spark, sf_small, out)
-    again = run_nightly_reports(spark, sf_small, out)
+    first = run_nightly_reports(spark, sf_small, out, REPORT_DATE)
+    again = run_nightly_reports(spark, sf_small, out, REPORT_DATE)
     assert sorted(first.collect()) == sorted(again.collect())
     assert_same(again, duck(sf_small), reference_sql()["nightly_reports"])
 
