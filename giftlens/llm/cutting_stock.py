@@ -17,8 +17,8 @@ STEPS = 20
 PASSES = 20
 # By how much the price of a piece as long as a bin rises, in units of length, while a length that
 # should be covered is not. Small values keep bins full, large ones spread the lengths more evenly;
-# which of them needs fewer bins depends on the histogram.
-STRENGTHS = (1.0, 8.0)
+# which of them needs fewer bins depends on the histogram. Among equals the first is taken.
+STRENGTHS = (8.0, 1.0)
 # Taken off each piece's price, in units of length: among equal fillings those of few pieces
 # win, as short pieces are worth most once long ones are gone.
 PIECE = 0.5
