@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from giftlens.operators.gifts import current_gifts
+from giftlens.operators.scale import stored
 from giftlens.sources import store
 from giftlens.sources.tables import DONATIONS_SCHEMA
 
@@ -89,9 +90,9 @@ def start_delta_log(stream: DataFrame, log_dir: str, checkpoint: str, name: str)
     return _run(writer, f"{name}_{abs(hash(log_dir)) % 10**8}")
 
 
-def _publish_each_batch(base: str, name: str):
-    """foreachBatch sink publishing the complete (small) result of each
-    micro-batch as a committed run; a re-run batch is published once."""
+def _publish_each_batch(base: str, name: str, result=lambda batch: batch):
+    """foreachBatch sink publishing the ``result`` of each micro-batch as a
+    committed run; a re-run batch is published once."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -99,25 +100,62 @@ def _publish_each_batch(base: str, name: str):
         log = store.commits(spark, base, name)
         if log is not None and log.where(F.col("run_id").startswith(prefix)).limit(1).count():
             return
-        store.publish(batch, base, name, run_id=prefix + store.new_run_id())
+        store.publish(result(batch), base, name, run_id=prefix + store.new_run_id())
 
     return sink
 
 
+# --------------------------------------------------------------- gift changes
+
+
+CHANGES = "gift_changes"
+
+
+def gift_changes(batch: DataFrame, logged: DataFrame | None) -> DataFrame:
+    """What a batch of gift rows changes: +1 for each version that becomes its
+    gift's current one, -1 for the version that it replaces.
+
+    ``logged`` are the changes of all earlier batches, None before the first.
+    Only those of gifts that the batch holds are looked up, so a small batch
+    costs one scan of them and no shuffle of other gifts.
+    """
+    newest = current_gifts(batch.select(*VERSION_COLUMNS))
+    if logged is None:
+        return newest.withColumn("sign", F.lit(1))
+    # Stored, its size is known, and Spark can broadcast the ids of a small batch.
+    newest = stored(newest)
+    known = logged.where(F.col("sign") > 0).drop("sign").join(newest.select("donation_id"), "donation_id", "left_semi")
+    replaced = current_gifts(known).select("donation_id", F.struct(*VERSION_COLUMNS, F.lit(-1).alias("sign")).alias("_old"))
+    changed = newest.join(replaced, "donation_id", "left").where(
+        F.col("_old").isNull() | (F.col("recorded_at") > F.col("_old.recorded_at"))
+    )
+    added = F.struct(*VERSION_COLUMNS, F.lit(1).alias("sign"))
+    return changed.select(F.inline(F.array_compact(F.array(added, "_old"))))
+
+
+def start_change_log(stream: DataFrame, base: str, checkpoint: str, name: str):
+    """Log the gift changes of each micro-batch once; see ``gift_changes``."""
+
+    def result(batch: DataFrame) -> DataFrame:
+        return gift_changes(batch, store.read_all(batch.sparkSession, base, CHANGES))
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_publish_each_batch(base, CHANGES, result))
+    return _run(writer, f"{name}_{abs(hash(base)) % 10**8}")
+
+
 # ------------------------------------------------------ stream_campaign_totals
 
 
-def start_campaign_totals(stream: DataFrame, log_dir: str, checkpoint: str):
-    """Log the version deltas that running campaign totals are folded from."""
-    return start_delta_log(stream, log_dir, checkpoint, "campaign_deltas")
+def start_campaign_totals(stream: DataFrame, base: str, checkpoint: str):
+    """Log the gift changes that running campaign totals are folded from."""
+    return start_change_log(stream, base, checkpoint, "campaign_changes")
 
 
-def campaign_totals_from_deltas(spark: SparkSession, log_dir: str) -> DataFrame:
+def campaign_totals_from_changes(spark: SparkSession, base: str) -> DataFrame:
     """Gift count, gross and Gift Aid gift count per campaign value over the
-    current gift versions, folded from the delta log; a corrected gift's
+    current gift versions, folded from the change log; a corrected gift's
     old version is retracted under its old campaign."""
-    deltas = spark.read.parquet(log_dir)
-    totals = deltas.groupBy("campaign").agg(
+    totals = store.read_all(spark, base, CHANGES).groupBy("campaign").agg(
         F.sum("sign").alias("gifts"),
         F.sum(F.col("sign") * F.col("amount")).alias("gross"),
         F.sum(F.when(F.col("gift_aid"), F.col("sign")).otherwise(0)).alias("gift_aid_gifts"),
