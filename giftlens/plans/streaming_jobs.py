@@ -38,8 +38,8 @@ def stream_donor_last_gift(spark: SparkSession, data_dir: str, work_dir: str | N
                            max_files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
     work = work_dir or default_output(spark, "donor-stream")
     stream = gs.gift_stream(spark, source, max_files_per_trigger) if source else _stream(spark, data_dir, max_files_per_trigger)
-    gs.start_donor_deltas(stream, f"{work}/deltas", f"{work}/checkpoint")
-    return gs.donor_last_gift_from_deltas(spark, f"{work}/deltas")
+    gs.start_donor_totals(stream, f"{work}/changes", f"{work}/checkpoint")
+    return gs.donor_last_gift_from_changes(spark, f"{work}/changes")
 
 
 def stream_daily_income(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -55,41 +55,6 @@ def gift_table_from_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return current_gifts(spark.read.schema(DONATIONS_SCHEMA).parquet(log_dir))
 
 
-# ------------------------------------------------------------- version deltas
-
-
-VERSION_COLUMNS = ["donation_id", "recorded_at", "donor_id", "donation_date", "campaign", "amount", "gift_aid"]
-
-
-def version_deltas(stream: DataFrame) -> DataFrame:
-    """Retract/add deltas of gift versions: +1 for each distinct version
-    (exact repeats dropped), -1 once for each version that a later version
-    of the same gift supersedes.
-
-    Built from Spark's own stateful operators, no Python: a deduplication
-    of versions, a stream-stream self-join that pairs a version with any
-    later version of its gift, and a deduplication of those pairs so each
-    superseded version is retracted exactly once, whichever order the
-    versions arrive in.
-    """
-    versions = stream.select(*VERSION_COLUMNS).dropDuplicates(["donation_id", "recorded_at"])
-    later = versions.select(F.col("donation_id").alias("_id"), F.col("recorded_at").alias("_later"))
-    pairs = versions.join(
-        later, (versions["donation_id"] == later["_id"]) & (later["_later"] > versions["recorded_at"])
-    )
-    retracted = pairs.select(*VERSION_COLUMNS).dropDuplicates(["donation_id", "recorded_at"])
-    return versions.withColumn("sign", F.lit(1)).unionByName(retracted.withColumn("sign", F.lit(-1)))
-
-
-def start_delta_log(stream: DataFrame, log_dir: str, checkpoint: str, name: str):
-    """Append gift version deltas to an exactly-once Parquet log."""
-    writer = (
-        version_deltas(stream).writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint).option("path", log_dir)
-    )
-    return _run(writer, f"{name}_{abs(hash(log_dir)) % 10**8}")
-
-
 def _publish_each_batch(base: str, name: str, result=lambda batch: batch):
     """foreachBatch sink publishing the ``result`` of each micro-batch as a
     committed run; a re-run batch is published once."""
@@ -109,6 +74,7 @@ def _publish_each_batch(base: str, name: str, result=lambda batch: batch):
 
 
 CHANGES = "gift_changes"
+VERSION_COLUMNS = ["donation_id", "recorded_at", "donor_id", "donation_date", "campaign", "amount", "gift_aid"]
 
 
 def gift_changes(batch: DataFrame, logged: DataFrame | None) -> DataFrame:
@@ -171,16 +137,16 @@ def campaign_totals_from_changes(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------ stream_donor_last_gift
 
 
-def start_donor_deltas(stream: DataFrame, log_dir: str, checkpoint: str):
-    """Log the version deltas that supporter totals are folded from."""
-    return start_delta_log(stream, log_dir, checkpoint, "donor_deltas")
+def start_donor_totals(stream: DataFrame, base: str, checkpoint: str):
+    """Log the gift changes that supporter totals are folded from."""
+    return start_change_log(stream, base, checkpoint, "donor_changes")
 
 
-def donor_last_gift_from_deltas(spark: SparkSession, log_dir: str) -> DataFrame:
+def donor_last_gift_from_changes(spark: SparkSession, base: str) -> DataFrame:
     """Per supporter id with current gifts: latest gift date, gift count and
-    total, folded from the delta log (one row per supporter and day first)."""
-    deltas = spark.read.parquet(log_dir).where(F.col("donor_id").isNotNull())
-    per_day = deltas.groupBy("donor_id", "donation_date").agg(
+    total, folded from the change log (one row per supporter and day first)."""
+    changes = store.read_all(spark, base, CHANGES).where(F.col("donor_id").isNotNull())
+    per_day = changes.groupBy("donor_id", "donation_date").agg(
         F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col("amount")).alias("t")
     )
     out = per_day.groupBy("donor_id").agg(

@@ -41,3 +41,10 @@ def test_campaign_totals_follow_corrections(spark, tmp_path):
     assert first == [("Gala", 2, 15, 2), ("Run", 1, 2, 1)]
     assert second == [("Gala", 1, 5, 1), ("Run", 2, 14, 2)]
     assert third == [*second, ("Walk", 1, 7, 1)]
+
+
+def test_supporter_totals_follow_corrections(spark, tmp_path):
+    first, second, third = run_loads(spark, tmp_path, streaming_jobs.stream_donor_last_gift)
+    assert first == [("D1", DAY, 3, 17)]
+    assert second == [("D1", DAY, 2, 7), ("D2", DAY, 1, 12)]
+    assert third == [("D1", dt.date(2024, 6, 1), 3, 14), ("D2", DAY, 1, 12)]
