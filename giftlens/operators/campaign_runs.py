@@ -8,6 +8,9 @@ never every gift; the run table, a few rows per campaign, is broadcast.
 
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -249,44 +252,39 @@ _PAIR_SCHEMA = StructType(
 )
 
 
+def _count_pairs(rows: pd.DataFrame, counts: Counter) -> None:
+    """Add to ``counts`` the supporters in ``rows`` that each pair of campaigns shares."""
+    codes, names = pd.factorize(rows["campaign"], sort=True)
+    donors, _ = pd.factorize(rows["donor_id"])
+    order = np.lexsort((codes, donors))
+    donors, codes = donors[order], codes[order].astype(np.int64)
+    step = 1
+    while (same := np.flatnonzero(donors[step:] == donors[:-step])).size:
+        pairs, n = np.unique(codes[same] * len(names) + codes[same + step], return_counts=True)
+        for pair, c in zip(pairs.tolist(), n.tolist()):
+            counts[names[pair // len(names)], names[pair % len(names)]] += c
+        step += 1
+
+
 def _partition_cooccurrence(batches):
     """Per task: co-occurrence counts of campaigns over the task's
     supporters, as the sparse product X'X of the supporter-by-campaign
-    incidence matrix, accumulated over the task's batches."""
-    import numpy as np
-
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    df = pd.concat(frames, ignore_index=True)
-    codes, names = pd.factorize(df["campaign"], sort=True)
-    order = np.lexsort((codes, df["donor_id"].to_numpy()))
-    donors = df["donor_id"].to_numpy()[order]
-    codes = codes[order]
-    n = len(codes)
-    starts = np.r_[0, np.flatnonzero(donors[1:] != donors[:-1]) + 1]
-    sizes = np.diff(np.r_[starts, n])
-    pos = np.arange(n) - np.repeat(starts, sizes)
-    remaining = np.repeat(sizes, sizes) - pos - 1
-    width = len(names)
-    counts: dict = {}
-    step = 1
-    while True:
-        rows = np.flatnonzero(remaining >= step)
-        if rows.size == 0:
-            break
-        flat = codes[rows].astype(np.int64) * width + codes[rows + step]
-        keys, c = np.unique(flat, return_counts=True)
-        for key, cnt in zip(keys.tolist(), c.tolist()):
-            counts[key] = counts.get(key, 0) + cnt
-        step += 1
-    if not counts:
-        return
-    keys = np.fromiter(counts.keys(), dtype=np.int64)
-    vals = np.fromiter(counts.values(), dtype=np.int64)
-    yield pd.DataFrame(
-        {"campaign_a": names[keys // width], "campaign_b": names[keys % width], "shared_donors": vals}
-    )
+    incidence matrix. Rows come in order of supporter, so only one batch, the
+    last supporter's rows and the counts are in memory."""
+    counts: Counter = Counter()
+    held = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        # The last supporter may go on in the next batch.
+        last = rows["donor_id"] == rows["donor_id"].iloc[-1]
+        held = rows[last]
+        _count_pairs(rows[~last], counts)
+    if held is not None:
+        _count_pairs(held, counts)
+    if counts:
+        yield pd.DataFrame([(a, b, n) for (a, b), n in counts.items()], columns=_PAIR_SCHEMA.names)
 
 
 def campaign_cooccurrence(donations: DataFrame) -> DataFrame:
@@ -305,7 +303,8 @@ def campaign_cooccurrence(donations: DataFrame) -> DataFrame:
         .select("donor_id", "campaign")
         .distinct()
     )
-    partial = pairs.repartition("donor_id").mapInPandas(_partition_cooccurrence, _PAIR_SCHEMA)
+    by_supporter = pairs.repartition("donor_id").sortWithinPartitions("donor_id")
+    partial = by_supporter.mapInPandas(_partition_cooccurrence, _PAIR_SCHEMA)
     return partial.groupBy("campaign_a", "campaign_b").agg(F.sum("shared_donors").cast(LongType()).alias("shared_donors"))
 
 

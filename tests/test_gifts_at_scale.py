@@ -1,5 +1,11 @@
 """Steps on gifts hold and write no more than they need."""
 
+import gc
+import weakref
+
+import pandas as pd
+
+from giftlens.operators.campaign_runs import _partition_cooccurrence
 from giftlens.operators.gifts import current_gifts
 from giftlens.sources.tables import SCHEMAS
 
@@ -7,3 +13,22 @@ from giftlens.sources.tables import SCHEMAS
 def test_current_gifts_take_one_sort(spark):
     plan = current_gifts(spark.createDataFrame([], SCHEMAS["donations"]))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_shared_supporters_are_counted_batch_by_batch():
+    rows = [(f"D{d:02d}", c) for d in range(30) for c in "ABCDE"[: 1 + d % 5]]
+    seen = []
+
+    def batches():
+        for i in range(0, len(rows), 4):
+            gc.collect()
+            # Only the last batch may still be in use.
+            assert all(batch() is None for batch in seen[:-1])
+            batch = pd.DataFrame(rows[i : i + 4], columns=["donor_id", "campaign"])
+            seen.append(weakref.ref(batch))
+            yield batch
+            del batch
+
+    (counts,) = _partition_cooccurrence(batches())
+    got = {(a, b): n for a, b, n in counts.itertuples(index=False)}
+    assert got == {(a, b): 6 * (5 - "ABCDE".index(b)) for a in "ABCDE" for b in "ABCDE" if a < b}
