@@ -1,11 +1,13 @@
 """Steps on gifts hold and write no more than they need."""
 
+import datetime as dt
 import gc
 import weakref
 
 import pandas as pd
 
 from giftlens.operators.campaign_runs import _partition_cooccurrence
+from giftlens.operators.facts import gift_fact_table
 from giftlens.operators.gifts import current_gifts
 from giftlens.sources.tables import SCHEMAS
 
@@ -32,3 +34,15 @@ def test_shared_supporters_are_counted_batch_by_batch():
     (counts,) = _partition_cooccurrence(batches())
     got = {(a, b): n for a, b, n in counts.itertuples(index=False)}
     assert got == {(a, b): 6 * (5 - "ABCDE".index(b)) for a in "ABCDE" for b in "ABCDE" if a < b}
+
+
+def test_fact_table_takes_gifts_from_the_export(spark, tmp_path):
+    day = dt.date(2024, 5, 1)
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    gifts = [("1", "A", None, day, "Gala", None, None, dt.datetime(2024, 5, hour)) for hour in (2, 3)]
+    spark.createDataFrame(gifts, SCHEMAS["donations"]).write.parquet(str(tmp_path / "donations"))
+    donations = spark.read.parquet(str(tmp_path / "donations"))
+    facts = gift_fact_table(tables["donors"], donations, tables["donor_updates"], tables["campaigns"])
+    # No copy of all gifts is written on the way.
+    assert set(donations.inputFiles()) <= set(facts.inputFiles())
+    assert [(r.donation_id, r.donor_id, r.version) for r in facts.collect()] == [("1", "A", None)]
