@@ -14,6 +14,7 @@ very details that make them so.
 
 from __future__ import annotations
 
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,8 @@ DETAILS = ["donor_type", "acquisition_channel", "region", "first_gift_date", "us
 # Where the search for the mix starts: one person's records agree in most details.
 FIRST_AGREEMENT = 0.9
 STEPS = 10_000
+# One person has few records that differ, so matches grow with the records and not with their pairs.
+MATCHES_PER_RECORD = 2
 
 
 def comparable_records(donors: DataFrame, donations: DataFrame) -> DataFrame:
@@ -59,6 +62,8 @@ def pairs_by_agreement(profiles: DataFrame, details: list[str]) -> np.ndarray:
     Set s has detail i if its bit i is 1. ``profiles`` has one row for each
     combination of details, with the number ``n`` of its records."""
     size = 1 << len(details)
+    # Numbers are grouped faster than texts.
+    profiles = profiles.select("n", *[F.when(F.col(d).isNotNull(), F.xxhash64(d)).alias(d) for d in details])
     sets = F.grouping_id()
     # grouping_id has a 1 for what is summed over, the first detail in the highest bit.
     shared = [F.when(F.grouping(d) == 0, F.col(d).isNotNull()).otherwise(True) for d in details]
@@ -86,21 +91,39 @@ class Agreement(NamedTuple):
     by_chance: list[float]
 
 
-def fit_agreement(pairs: np.ndarray, n_details: int) -> Agreement:
-    """The mix of matches and chance that explains ``pairs`` (by agreement) best."""
+def fit_agreement(pairs: np.ndarray, n_details: int, most: float = np.inf) -> Agreement:
+    """The mix of matches and chance that explains ``pairs`` (by agreement) best.
+
+    Details first count as independent among pairs that agree by chance. If that takes more than ``most`` pairs for
+    matches, it has mistaken details that go together, such as campaign and size of gifts, for one person's. Then
+    any two details may depend on each other, and there are at most ``most`` matches."""
+    fit = _fit(pairs, n_details, [], np.inf)
+    if fit.share * pairs.sum() <= most:
+        return fit
+    return _fit(pairs, n_details, list(combinations(range(n_details), 2)), most)
+
+
+def _fit(pairs: np.ndarray, n_details: int, dependent: list[tuple[int, int]], most: float) -> Agreement:
     agrees = (np.arange(pairs.size)[:, None] >> np.arange(n_details) & 1).astype(bool)
+    together = [agrees[:, i] + 2 * agrees[:, j] for i, j in dependent]
     total = max(pairs.sum(), 1.0)
     # Nearly all pairs agree by chance only.
     by_chance = np.clip(pairs @ agrees / total, 1e-12, 1 - 1e-12)
+    chance = np.where(agrees, by_chance, 1 - by_chance).prod(axis=1)
     within, share = np.maximum(np.full(n_details, FIRST_AGREEMENT), by_chance), min(0.1, 1 / np.sqrt(total))
     for _ in range(STEPS):
-        chance = np.where(agrees, by_chance, 1 - by_chance).prod(axis=1)
         match = share * np.where(agrees, within, 1 - within).prod(axis=1)
         weight = pairs * match / (match + (1 - share) * chance)
         if weight.sum() <= 0:
             break
-        share = float(np.clip(weight.sum() / total, 1e-18, 0.5))
+        share = float(np.clip(weight.sum() / total, 1e-18, min(0.5, most / total)))
+        others = (pairs - weight) / (total - weight.sum())
         by_chance = np.clip((pairs - weight) @ agrees / (total - weight.sum()), 1e-12, 1 - 1e-12)
+        if not together:
+            chance = np.where(agrees, by_chance, 1 - by_chance).prod(axis=1)
+        for duo in together:
+            # Scaled so that these two details agree together as often as they do in the other pairs.
+            chance = chance * (np.bincount(duo, others, 4) / np.maximum(np.bincount(duo, chance, 4), 1e-300))[duo]
         # To agree is never a reason against a match.
         new = np.clip(weight @ agrees / weight.sum(), by_chance, 1 - 1e-6)
         done, within = np.abs(new - within).max() < 1e-10, new
@@ -135,9 +158,11 @@ def linked_records(records: DataFrame, details: list[str], min_probability: floa
     checkpoint_dir(records.sparkSession)
     records = records.select("donor_id", *details).checkpoint()
     profiles = records.groupBy(*details).agg(F.min("donor_id").alias("first"), F.count("*").alias("n"))
-    fit = fit_agreement(pairs_by_agreement(profiles, details), len(details))
-
     n_records = max(records.count(), 1)
+    pairs = pairs_by_agreement(profiles, details)
+    # Of a match that has copies, which agree in everything, each copy counts.
+    fit = fit_agreement(pairs, len(details), MATCHES_PER_RECORD * (n_records + 2 * pairs[-1]))
+
     rated = profiles
     for d in details:
         # One row for each value of a detail.

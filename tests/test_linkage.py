@@ -67,6 +67,20 @@ def test_planted_duplicates_are_found(spark):
         assert r["agree"] == [n for n, x, y in zip(["region", "born", "town", "channel"], a, b, strict=True) if x == y and x is not None]
 
 
+def test_details_that_go_together_are_not_taken_for_one_person(spark):
+    people, planted = made_up_people(4, 10_000, 500)
+    rng = random.Random(5)
+    # Made up: most people of a town came by the channel that is usual there. A person's records have one house number.
+    people = [[r, b, t, "abcde"[int(t[1:]) % 4] if t and t != "typo" and c and rng.random() < 0.9 else c, rng.randrange(50)] for r, b, t, c in people]
+    for i, j in planted:
+        people[j][4] = people[i][4]
+    records = spark.createDataFrame([(f"{i:06d}", *p) for i, p in enumerate(people)], f"{COLUMNS}, house int").repartition(5)
+    found = linked_records(records, ["region", "born", "town", "channel", "house"], 0.5).select("match_id", "donor_id")
+    assert found.count() < len(people)
+    found = {(int(a), int(b)) for a, b in found.collect()}
+    assert len(found & planted) > 0.75 * len(planted) and len(found - planted) < 0.25 * len(found)
+
+
 def test_many_copies_give_one_row_each(spark):
     people, _ = made_up_people(3, 2000, 100)
     people += [["r1", "b9999", "t299", "a"]] * 400 + [["r1", "b9999", "t299", "b"]] * 300
