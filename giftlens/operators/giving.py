acquisition_cohorts: group supporters by year in one pass over the gifts

Symptom: acquisition_cohorts shuffled several times as much data as it read.
Evidence: the cohort table was joined to itself twice, so current gifts and giving years were worked out three times: 19 exchanges, and 267 MB of shuffle written and 608 MB read for 0.09 GB of input.
Fix: a window finds each supporter's first year and windows over the small cohort table replace its self-joins; dates are cut to years before the gifts are shuffled.
Effect: at 1 GB of input CPU 1046 -> 444 s, shuffle 2.92 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 4646 -> 1804 s, shuffle 19.00 -> 11.38 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.76 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1022 -> 438 s, shuffle 2.69 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -135,7 +135,9 @@ FROM gifts WHERE donor_id IS NOT NULL AND donation_date IS NOT NULL GROUP BY 1,
 
 
 def _donor_years(donations: DataFrame) -> DataFrame:
-    return _dated(donations).select("donor_id", F.year("donation_date").alias("year")).distinct()
+    # Only the year counts, and equal dates pack better when the gifts are shuffled.
+    in_year = donations.withColumn("donation_date", F.trunc("donation_date", "year"))
+    return _dated(in_year).select("donor_id", F.year("donation_date").alias("year")).distinct()
 
 
 def yearly_retention_rate(donations: DataFrame) -> DataFrame:
@@ -170,24 +172,23 @@ GROUP BY p.year
 def acquisition_cohorts(donations: DataFrame) -> DataFrame:
     """Supporter ids grouped by the year of their first gift, and how many of
     each cohort give in each later year up to the last gift year."""
-    years = _donor_years(donations)
-    cohort_of = years.groupBy("donor_id").agg(F.min("year").alias("cohort"))
+    first_year = F.min("year").over(Window.partitionBy("donor_id"))
     active = (
-        years.join(cohort_of, "donor_id")
-        .groupBy("cohort", (F.col("year") - F.col("cohort")).alias("years_since"))
-        .agg(F.count(F.lit(1)).alias("active"))
+        _donor_years(donations)
+        .select("year", first_year.alias("cohort"))
+        .groupBy("cohort", (F.col("year") - F.col("cohort")).alias("since"))
+        .agg(F.count(F.lit(1)).alias("count"))
     )
     # Cohort-by-year cells: at most (years)^2 rows, so unpartitioned windows are cheap.
-    everything = Window.partitionBy()
-    last_year = F.max(F.col("cohort") + F.col("years_since")).over(everything)
-    sizes = active.where(F.col("years_since") == 0).select("cohort", F.col("active").alias("cohort_size"))
-    grid = (
-        active.select("cohort", last_year.alias("_last"))
-        .distinct()
-        .select("cohort", F.explode(F.sequence(F.lit(0), F.col("_last") - F.col("cohort"))).alias("years_since"))
-    )
-    out = grid.join(sizes, "cohort").join(active, ["cohort", "years_since"], "left")
-    act = F.coalesce(F.col("active"), F.lit(0))
+    in_order = Window.partitionBy("cohort").orderBy("since")
+    last_year = F.max(F.col("cohort") + F.col("since")).over(Window.partitionBy())
+    following = F.coalesce(F.lead("since").over(in_order), last_year - F.col("cohort") + 1)
+    cells = active.select(
+        "cohort", "since", "count", F.first("count").over(in_order).alias("cohort_size"), following.alias("next")
+    )
+    # Years in which nobody of the cohort gave have no cell: they are listed after the cell before them.
+    out = cells.withColumn("years_since", F.explode(F.sequence(F.col("since"), F.col("next") - 1)))
+    act = F.when(F.col("years_since") == F.col("since"), F.col("count")).otherwise(0)
     return out.select(
         F.col("cohort").cast(IntegerType()),
         F.col("years_since").cast(IntegerType()),

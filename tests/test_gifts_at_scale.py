@@ -9,11 +9,21 @@ import pandas as pd
 from giftlens.operators.campaign_runs import _partition_cooccurrence
 from giftlens.operators.facts import gift_fact_table
 from giftlens.operators.gifts import current_gifts
+from giftlens.operators.giving import acquisition_cohorts
 from giftlens.sources.tables import SCHEMAS
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def gift(key, donor, day, hour=1, campaign=None, fund=None):
+    """A made-up row of the gift export."""
+    return key, donor, None, day, campaign, fund, None, hour and dt.datetime(2024, 5, 1, hour)
+
+
 def test_current_gifts_take_one_sort(spark):
-    plan = current_gifts(spark.createDataFrame([], SCHEMAS["donations"]))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(current_gifts(spark.createDataFrame([], SCHEMAS["donations"])))
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
@@ -46,3 +56,21 @@ def test_fact_table_takes_gifts_from_the_export(spark, tmp_path):
     # No copy of all gifts is written on the way.
     assert set(donations.inputFiles()) <= set(facts.inputFiles())
     assert [(r.donation_id, r.donor_id, r.version) for r in facts.collect()] == [("1", "A", None)]
+
+
+def test_cohorts_take_gifts_once(spark):
+    gifts = [
+        gift("1", "A", dt.date(2019, 12, 31)), gift("2", "A", dt.date(2022, 1, 1)), gift("3", "A", dt.date(2022, 5, 1)),
+        gift("4", "B", dt.date(2019, 3, 1)), gift("4", "B", dt.date(2019, 3, 1)),
+        gift("5", "C", dt.date(2018, 1, 1)), gift("5", "C", dt.date(2023, 1, 1), hour=2),
+        gift("6", None, dt.date(2017, 1, 1)), gift("7", "D", None), gift("8", "A", dt.date(2016, 1, 1), hour=None),
+    ]
+    cohorts = acquisition_cohorts(spark.createDataFrame(gifts, SCHEMAS["donations"]))
+    plan = plan_of(cohorts)
+    assert plan.count("Exchange hashpartitioning(donation_id") == 1 and "Join" not in plan
+    # Years without gifts are listed, up to the last gift year.
+    assert sorted(tuple(r) for r in cohorts.collect()) == [
+        (2019, 0, 2, 2, 100.0), (2019, 1, 2, 0, 0.0), (2019, 2, 2, 0, 0.0), (2019, 3, 2, 1, 50.0), (2019, 4, 2, 0, 0.0),
+        (2023, 0, 1, 1, 100.0),
+    ]
+    assert acquisition_cohorts(spark.createDataFrame([], SCHEMAS["donations"])).count() == 0
