load_donations: look supporters up and count copies without holding whole gifts

Symptom: load_donations spills to disk on large gift exports.
Evidence: over 0.10 GB the largest task held 254 MB, as it sorted whole gifts by supporter, all gifts of a pooled supporter among them; counting exact copies held up to 101 MB of whole rows in another.
Fix: supporter ids are hashed and gifts stream past them, and Spark can split the gifts of a large supporter; copies are counted by two 64-bit hashes of each row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 1054 s, shuffle 7.10 -> 5.68 GB, spill 0.15 -> 0.00 GB, read 3.07 -> 3.36 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1042 -> 302 MB; at 6 GB of input CPU 5625 -> 4947 s, shuffle 42.91 -> 34.46 GB, spill 0.95 -> 0.00 GB, read 18.45 -> 20.55 GB, longest task 83 -> 37 s, peak JVM execution memory of a task 1053 -> 302 MB; with hot keys, at 1 GB of input CPU 1206 -> 1056 s, shuffle 7.01 -> 5.61 GB, spill 0.20 -> 0.00 GB, read 3.03 -> 3.28 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1042 -> 302 MB.

@@ -18,7 +18,8 @@ from giftlens.functions.text import ACQUISITION_CHANNELS, DONOR_TYPES, canonical
 from giftlens.operators.campaign_runs import with_campaign_names
 from giftlens.operators.donors import as_date
 from giftlens.operators.gifts import current_gifts
-from giftlens.operators.texts import with_clean_texts
+from giftlens.operators.scale import stored
+from giftlens.operators.texts import BROADCAST_BYTES, with_clean_texts
 
 # Longest region text the supporter table holds (characters).
 REGION_LIMIT = 30
@@ -102,9 +103,13 @@ def _donor_counts(donors: DataFrame) -> DataFrame:
 
 def classify_gifts(donations: DataFrame, donors: DataFrame, campaigns: DataFrame, as_of) -> DataFrame:
     """Current gifts with cleaned campaign and fund type and ``reject_rule``,
-    the first reject rule the gift breaks (NULL when accepted)."""
+    the first reject rule the gift breaks (NULL when accepted). Runs Spark jobs
+    when called."""
     gifts = current_gifts(donations)
-    known = donors.select("donor_id").distinct().withColumn("_known", F.lit(True))
+    known = stored(donors.select("donor_id").distinct().withColumn("_known", F.lit(True)))
+    size = known.agg(F.sum(F.octet_length("donor_id") + 32)).first()[0] or 0
+    # A task holds supporter ids, of which there are few, and need not sort its gifts to look them up.
+    known = F.broadcast(known) if size <= BROADCAST_BYTES else known.hint("shuffle_hash")
     checked = gifts.join(known, "donor_id", "left")
     rule = (
         F.when(F.col("donor_id").isNull(), F.lit("missing_donor"))
@@ -129,11 +134,18 @@ def load_donations(donations: DataFrame, donors: DataFrame, campaigns: DataFrame
     return Load(table, quarantine, gift_load_counts(donations, classified))
 
 
+def _row_hashes(df: DataFrame) -> DataFrame:
+    """Two 64-bit hashes of each row, which stand for it where rows are only compared.
+    Hashing skips NULLs, so each value is followed by whether it is one."""
+    cells = [cell for c in df.columns for cell in (F.col(c), F.col(c).isNull())]
+    return df.select(F.xxhash64(*cells).alias("_hash"), F.xxhash64(F.lit(1), *cells).alias("_other_hash"))
+
+
 def gift_load_counts(donations: DataFrame, classified: DataFrame) -> DataFrame:
     """One row: rows read, exact repeats, superseded versions, accepted and
     rejected per rule."""
     raw = donations.agg(F.count(F.lit(1)).alias("read"))
-    distinct = donations.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct = _row_hashes(donations).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     outcome = classified.agg(
         F.count(F.lit(1)).alias("_gifts"),
         F.count_if(F.col("reject_rule").isNull()).alias("accepted"),

@@ -10,6 +10,7 @@ from giftlens.operators.campaign_runs import _partition_cooccurrence
 from giftlens.operators.facts import gift_fact_table
 from giftlens.operators.gifts import current_gifts
 from giftlens.operators.giving import acquisition_cohorts
+from giftlens.sources import loaders
 from giftlens.sources.tables import SCHEMAS
 
 
@@ -74,3 +75,24 @@ def test_cohorts_take_gifts_once(spark):
         (2023, 0, 1, 1, 100.0),
     ]
     assert acquisition_cohorts(spark.createDataFrame([], SCHEMAS["donations"])).count() == 0
+
+
+def test_gift_load_holds_little(spark, monkeypatch):
+    monkeypatch.setattr(loaders, "BROADCAST_BYTES", 0)  # as with many supporters
+    day = dt.date(2024, 5, 1)
+    gifts = [
+        # Copies, a corrected gift, and rows that differ only in which column is empty.
+        gift("1", "A", day), gift("1", "A", day), gift("2", "A", day), gift("2", "B", day, hour=2),
+        gift("3", "A", day, campaign="x"), gift("3", "A", day, fund="x"), gift(None, "A", day), gift("A", None, day),
+        gift("4", "A", day, hour=None), gift("4", "A", day, hour=None),
+    ]
+    donations = spark.createDataFrame(gifts, SCHEMAS["donations"])
+    donors = spark.createDataFrame([("A",) + (None,) * 5] * 2, SCHEMAS["donors"])
+    classified = loaders.classify_gifts(donations, donors, spark.createDataFrame([], SCHEMAS["campaigns"]), day)
+    # Gifts are not sorted again to look up their supporters, and whole rows are not kept to count copies.
+    assert "ShuffledHashJoin [donor_id" in plan_of(classified)
+    counts = loaders.gift_load_counts(donations, classified)
+    assert not any("keys=" in line and "fund_type" in line for line in plan_of(counts).splitlines())
+    row = counts.first()
+    assert (row["read"], row["repeated"], row["superseded"]) == (10, 2, 3)
+    assert (row["rejected_missing_donor"], row["rejected_orphan_donor"], row["rejected_missing_amount"]) == (1, 1, 3)
