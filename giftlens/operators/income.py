nightly_reports: work out each supporter's gift totals once

Symptom: the nightly reports read the stored gifts again for nearly every figure.
Evidence: the retention review, channel income, segments and active supporters each read all gifts and shuffled them by supporter; over 0.10 GB of input the run read 58.1 million rows and wrote 499 MB of shuffle.
Fix: the run stores the totals of each supporter's gifts once, and these four reports take them in place of the gifts.
Effect: at 1 GB of input CPU 1168 -> 934 s, shuffle 5.26 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.57 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5750 -> 3994 s, shuffle 33.89 -> 24.09 GB, spill 0.00 -> 0.00 GB, read 28.44 -> 21.79 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1257 -> 912 s, shuffle 4.86 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
+from giftlens.operators.donors import gift_totals
 from giftlens.operators.gifts import GIFTS_CTE, SUPPORTERS_CTE, current_gifts, supporters
 
 
@@ -76,12 +77,7 @@ FROM w
 
 def income_by_channel(donors: DataFrame, donations: DataFrame) -> DataFrame:
     """Income per non-NULL acquisition channel of the giving supporter."""
-    per_donor = (
-        current_gifts(donations)
-        .where(F.col("donor_id").isNotNull())
-        .groupBy("donor_id")
-        .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("income"))
-    )
+    per_donor = gift_totals(current_gifts(donations)).select("donor_id", F.coalesce("total", F.lit(0)).alias("income"))
     people = supporters(donors).select("donor_id", "acquisition_channel")
     return (
         per_donor.join(people, "donor_id", "inner")

@@ -252,13 +252,16 @@ SELECT (SELECT (CASE WHEN 2 * rem > n OR (2 * rem = n AND q % 2 = 1) THEN q + 1
 # ------------------------------------------------------------ validation_report
 
 
-def validation_report(donors: DataFrame, donations: DataFrame, as_of, gifts: DataFrame | None = None) -> DataFrame:
+def validation_report(
+    donors: DataFrame, donations: DataFrame, as_of, gifts: DataFrame | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """The five headline data checks in one row: duplicate supporter records,
     orphan supporter ids, negative gifts, supporters due a retention review
     and the completeness percentage.
 
     Orphans are sought in all versions of the gifts, so the export is read for
-    them; the other checks use ``gifts``, from ``report_gifts`` if not given."""
+    them; the other checks use ``gifts``, from ``report_gifts`` if not given, and
+    the retention review ``totals``, the ``gift_totals`` of the gifts, if given."""
     from giftlens.operators.donors import suppression_review
 
     gifts = report_gifts(donations) if gifts is None else gifts
@@ -266,7 +269,7 @@ def validation_report(donors: DataFrame, donations: DataFrame, as_of, gifts: Dat
         duplicate_donor_count(donors),
         orphan_donor_ids(donors, donations).agg(F.count(F.lit(1)).cast(LongType()).alias("orphan_donor_ids")),
         negative_amount_count(gifts),
-        suppression_review(gifts, as_of).agg(F.count(F.lit(1)).cast(LongType()).alias("suppression_review")),
+        suppression_review(gifts if totals is None else totals, as_of).agg(F.count(F.lit(1)).cast(LongType()).alias("suppression_review")),
         data_completeness(gifts),
     ).select("duplicate_donors", "orphan_donor_ids", "negative_amounts", "suppression_review", "completeness_pct")
 

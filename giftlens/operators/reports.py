@@ -27,12 +27,13 @@ def _money_totals(donations: DataFrame) -> DataFrame:
     )
 
 
-def headline_kpis(donors: DataFrame, donations: DataFrame, as_of) -> DataFrame:
+def headline_kpis(donors: DataFrame, donations: DataFrame, as_of, totals: DataFrame | None = None) -> DataFrame:
     """Total income (orphans included), Gift Aid value and the number of
     supporters not lapsed in the report segments, with display labels such
-    as £3.05M, £478K and 3,431."""
+    as £3.05M, £478K and 3,431. ``totals``: the ``gift_totals`` of the gifts, if
+    they are at hand."""
     donations = report_gifts(donations)
-    stats = donor_stats(donors, donations, as_of)
+    stats = donor_stats(donors, donations if totals is None else totals, as_of)
     active = stats.agg(F.count_if(F.col("segment") != "Lapsed").cast(LongType()).alias("active_donors"))
     row = combine_one_row(_money_totals(donations), active)
     return row.select(

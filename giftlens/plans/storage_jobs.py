@@ -31,8 +31,9 @@ from giftlens.operators import quality as qual
 from giftlens.operators import reports as rep
 from giftlens.operators import breakdowns as brk
 from giftlens.operators import records as rec
+from giftlens.operators.donors import gift_totals
 from giftlens.operators.gifts import current_gifts, report_gifts
-from giftlens.operators.scale import checkpoint_dir
+from giftlens.operators.scale import checkpoint_dir, stored
 from giftlens.plans import LAST_CLAIM, LOAD_DATE, REPORT_DATE
 from giftlens.sources import loaders
 from giftlens.sources import store
@@ -106,18 +107,20 @@ REPORT_ROWS_SCHEMA = StructType([StructField("report", StringType()), StructFiel
 
 def report_tables(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> dict[str, DataFrame]:
     """The six report tables of the nightly run, on the same inputs. The gift export is
-    read twice: for the current gifts, which all reports share, and for orphan ids."""
+    read twice: for the current gifts, which all reports share, and for orphan ids.
+    Reports on supporters share the totals of each supporter's gifts."""
     donors = read_donors(spark, data_dir)
     donations = read_donations(spark, data_dir)
     campaigns = read_campaigns(spark, data_dir)
     gifts = report_gifts(donations)
+    totals = stored(gift_totals(gifts).drop("first_gift"))
     return {
-        "validation_report": qual.validation_report(donors, donations, as_of, gifts),
+        "validation_report": qual.validation_report(donors, donations, as_of, gifts, totals),
         "monthly_income": inc.monthly_income(gifts),
-        "channel_income": inc.channel_income(donors, gifts),
-        "segment_distribution": rep.segment_distribution(donors, gifts, as_of),
+        "channel_income": inc.channel_income(donors, totals),
+        "segment_distribution": rep.segment_distribution(donors, totals, as_of),
         "campaign_rag": camp.campaign_rag(gifts, campaigns),
-        "headline_kpis": rep.headline_kpis(donors, gifts, as_of),
+        "headline_kpis": rep.headline_kpis(donors, gifts, as_of, totals),
     }
 
 

@@ -72,3 +72,17 @@ def test_reports_share_one_read_of_the_gifts(spark, sf_small):
     tables = report_tables(spark, sf_small)
     # Only the search for orphans reads the export again.
     assert [name for name, df in tables.items() if any("donations.parquet" in f for f in df.inputFiles())] == ["validation_report"]
+
+
+def test_reports_on_supporters_share_their_totals(spark, sf_small):
+    files = {name: set(df.inputFiles()) for name, df in report_tables(spark, sf_small).items()}
+    gifts = files["monthly_income"]
+    # These need one row for each supporter and do not go through the gifts again.
+    assert not gifts & files["channel_income"] and not gifts & files["segment_distribution"]
+    assert files["channel_income"] == files["segment_distribution"] < files["headline_kpis"]
+
+
+def test_reports_on_shared_inputs_match_their_own_sql(spark, odd_dir):
+    sql = reference_sql()
+    for name, report in report_tables(spark, odd_dir).items():
+        assert_same(report, duck(odd_dir), sql[name])
